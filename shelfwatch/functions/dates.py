@@ -35,8 +35,8 @@ def resolve_post_date(label: Column, captured_at: Column, offset_hours: int = RE
                - F.make_dt_interval(secs=seconds.try_cast("decimal(18,6)")))
     # Labels reaching back more than about 3,000 years give null instead of an overflow.
     relative = F.when((amount != "") & (seconds < MAX_RELATIVE_SECONDS), F.to_date(shifted))
-    full = F.try_to_date(rest, F.lit(DATE_FORMAT))
-    yearless = F.try_to_date(F.concat(rest, F.lit(" "), F.year(captured_at).cast("string")), F.lit(DATE_FORMAT))
+    full = F.try_to_date(rest, DATE_FORMAT)
+    yearless = F.try_to_date(F.concat(rest, F.lit(" "), F.year(captured_at).cast("string")), DATE_FORMAT)
     return (F.when(last.isNull(), F.lit(None).cast("date"))
             .when(F.char_length(last) == 1, relative)
             .when(last.rlike(r"^[0-9]+$"), full)
