@@ -39,10 +39,14 @@ RULE_COLUMNS = ["keyword", "basepack", "grammage", "attr_changed", "attr_prev",
 SIDE_COLUMNS = ["keyword", "basepack", "grammage", "list_price", "offer_price", "brand", "report_time"]
 
 
-def with_dedupe_flag(snapshot: DataFrame, storefronts: DataFrame) -> DataFrame:
-    """Add ``_dedupe``: whether the retailer's layout keeps identical rows once."""
-    flags = storefronts.select("retailer", F.col("layout").isin(*profiles.DISTINCT_LAYOUTS).alias("_dedupe"))
-    return snapshot.join(flags, "retailer", "inner")
+def with_dedupe_flag(snapshot: DataFrame, storefronts: DataFrame | None = None) -> DataFrame:
+    """Add ``_dedupe``: whether the retailer's layout keeps identical rows once.
+
+    Rows that carry ``layout`` need no join; others get it from ``storefronts``.
+    """
+    if "layout" not in snapshot.columns:
+        snapshot = snapshot.join(storefronts.select("retailer", "layout"), "retailer", "inner")
+    return snapshot.withColumn("_dedupe", F.col("layout").isin(*profiles.DISTINCT_LAYOUTS)).drop("layout")
 
 
 def _stamps(prev: DataFrame, pres: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,8 @@
 
 ``extract_records`` is the one distributed parsing job: a narrow
 ``mapInArrow`` over the capture scan, so parsing runs where the data is read
-and no HTML ever crosses a shuffle.  One pass finds the records of all three
+and HTML crosses no shuffle (only a scan with fewer splits than cores is spread
+first, see ``sources.tables.spread``).  One pass finds the records of all three
 shop layouts at once; each record is then kept only when it matches its
 retailer's layout, which needs no join before the parse.  The layout-specific
 extractors are projections on top of it.

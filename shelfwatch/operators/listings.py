@@ -102,6 +102,28 @@ def stored_report_time(c: Column) -> Column:
     return F.when(shaped, c.try_cast("timestamp_ntz"))
 
 
+def comparable_rows(stored: DataFrame, storefronts: DataFrame) -> DataFrame:
+    """``filter_comparable`` rows with the retailer's ``layout`` kept as an extra column."""
+    rows = with_layout(normalize_missing(stored), storefronts)
+    grocery = F.col("layout") == profiles.GROCERY
+    sku = F.col("sku")
+    grammage, basepack = pack_size_columns(sku)
+    offer_market = text.parse_money(F.col("current_price"))
+    priced = rows.select(
+        "retailer", "snapshot_date", "keyword", "sku", "layout", "relevance", "brand",
+        F.when(grocery, text.strip_quantity(sku, F.col("quantity"))).otherwise(basepack).alias("basepack"),
+        F.when(grocery, F.col("quantity")).otherwise(grammage).alias("grammage"),
+        F.when(grocery, text.parse_money(F.col("price"))).otherwise(
+            F.coalesce(text.parse_money(F.col("original_price")), offer_market)).alias("list_price"),
+        F.when(grocery, text.parse_money(F.col("price_if_discounted"))).otherwise(offer_market)
+        .alias("offer_price"),
+        stored_report_time(F.col("report_time")).alias("report_time"))
+    required = F.when(F.col("layout") == profiles.GROCERY, F.col("list_price")).otherwise(F.col("offer_price"))
+    relevant_ok = (~F.col("layout").isin(*profiles.RELEVANCE_LAYOUTS)) | (F.col("relevance") == "relevant")
+    return (priced.where(F.col("sku").isNotNull() & required.isNotNull() & relevant_ok)
+            .select(*schemas.SNAPSHOT_COLUMNS, "layout"))
+
+
 def filter_comparable(stored: DataFrame, storefronts: DataFrame) -> DataFrame:
     """Stored sheet rows as comparable snapshot rows under each retailer's layout profile.
 
@@ -111,44 +133,25 @@ def filter_comparable(stored: DataFrame, storefronts: DataFrame) -> DataFrame:
     is kept.  Rows lacking the profile's required price or title, or (where the profile
     filters relevance) not tagged relevant, are dropped.
     """
-    rows = with_layout(normalize_missing(stored), storefronts)
-    layout = F.col("layout")
-    grocery = layout == profiles.GROCERY
-    sku = F.col("sku")
-    grammage, basepack = pack_size_columns(sku)
-    offer_market = text.parse_money(F.col("current_price"))
-    list_price = F.when(grocery, text.parse_money(F.col("price"))).otherwise(
-        F.coalesce(text.parse_money(F.col("original_price")), offer_market))
-    offer_price = F.when(grocery, text.parse_money(F.col("price_if_discounted"))).otherwise(offer_market)
-    shaped = rows.select(
-        "retailer", "snapshot_date", "keyword", "sku",
-        F.when(grocery, text.strip_quantity(sku, F.col("quantity"))).otherwise(basepack).alias("basepack"),
-        F.when(grocery, F.col("quantity")).otherwise(grammage).alias("grammage"),
-        list_price.alias("list_price"),
-        offer_price.alias("offer_price"),
-        "brand",
-        stored_report_time(F.col("report_time")).alias("report_time"),
-        layout.alias("_layout"),
-        F.col("relevance").alias("_relevance"))
-    required = F.when(F.col("_layout") == profiles.GROCERY, F.col("list_price")).otherwise(F.col("offer_price"))
-    relevant_ok = (~F.col("_layout").isin(*profiles.RELEVANCE_LAYOUTS)) | (F.col("_relevance") == "relevant")
-    return (shaped.where(F.col("sku").isNotNull() & required.isNotNull() & relevant_ok)
-            .select(*schemas.SNAPSHOT_COLUMNS))
+    return comparable_rows(stored, storefronts).select(*schemas.SNAPSHOT_COLUMNS)
 
 
-def distinct_listings(snapshot: DataFrame, storefronts: DataFrame) -> DataFrame:
-    """Snapshot rows with identical rows removed for layouts whose profile asks for it.
+def distinct_by_layout(rows: DataFrame) -> DataFrame:
+    """Rows carrying ``layout`` with identical rows once for layouts that ask for it.
 
     Grocery rows keep their repetitions.  The split is by layout, so the distinct
     aggregation (partial, map-side) only runs over the layouts that need it.
     """
-    rows = with_layout(snapshot, storefronts)
-    kept = rows.where(~F.col("layout").isin(*profiles.DISTINCT_LAYOUTS)).select(*schemas.SNAPSHOT_COLUMNS)
-    deduped = (rows.where(F.col("layout").isin(*profiles.DISTINCT_LAYOUTS))
-               .select(*schemas.SNAPSHOT_COLUMNS).distinct())
+    kept = rows.where(~F.col("layout").isin(*profiles.DISTINCT_LAYOUTS))
+    deduped = rows.where(F.col("layout").isin(*profiles.DISTINCT_LAYOUTS)).distinct()
     return kept.unionByName(deduped)
 
 
+def distinct_listings(snapshot: DataFrame, storefronts: DataFrame) -> DataFrame:
+    """Snapshot rows with identical rows removed for layouts whose profile asks for it."""
+    return distinct_by_layout(with_layout(snapshot, storefronts)).select(*schemas.SNAPSHOT_COLUMNS)
+
+
 def load_stored_snapshot(stored: DataFrame, run_date: str = "2026-09-21") -> DataFrame:
     """Each retailer's latest stored sheet dated before ``run_date``, cells normalised.
 

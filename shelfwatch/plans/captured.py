@@ -100,8 +100,7 @@ def capture_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return common.stage(common.capture_snapshot(spark, root), spark, root, "snapshot",
-                        ["retailer", "snapshot_date"])
+    return common.stage(common.capture_snapshot(spark, root), spark, root, "snapshot")
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:

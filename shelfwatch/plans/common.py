@@ -24,7 +24,7 @@ def stage(df: DataFrame, spark: SparkSession, root: str, name: str,
     path = dataset_dir(spark, root, f"staging/{name}-{uuid.uuid4().hex}")
     writer = df.write.mode("overwrite")
     if partition_cols:
-        writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
+        writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -35,7 +35,7 @@ def parsed_shop_records(spark: SparkSession, root: str, staged: bool = True,
     t = Tables(spark, root)
     pages = shop_pages if shop_pages is not None else t.shop_pages
     records = extract.shop_records(pages, t.storefronts)
-    return stage(records, spark, root, "shop_records", ["retailer", "snapshot_date"]) if staged else records
+    return stage(records, spark, root, "shop_records") if staged else records
 
 
 def chosen_shop_records(spark: SparkSession, root: str, shop_pages: DataFrame | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def chosen_shop_records(spark: SparkSession, root: str, shop_pages: DataFrame |
     t = Tables(spark, root)
     pages = shop_pages if shop_pages is not None else t.shop_pages
     records = captures.on_chosen(extract.shop_records(pages, t.storefronts), pages)
-    return stage(records, spark, root, "chosen_records", ["retailer", "snapshot_date"])
+    return stage(records, spark, root, "chosen_records")
 
 
 def capture_snapshot(spark: SparkSession, root: str, shop_pages: DataFrame | None = None) -> DataFrame:
@@ -59,16 +59,25 @@ def comparable_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Staged distinct_listings rows of the stored sheets, partitioned by retailer and date."""
+    """Staged distinct_listings rows of each retailer's two latest stored dates.
+
+    The dates come from a scan that keeps only the columns the row filter needs;
+    the sheets are then cut to those dates (a semi join with one row per
+    retailer and date) before the rows are shaped, deduplicated and staged.
+    """
     t = Tables(spark, root)
-    snap = listings.distinct_listings(comparable_sheets(spark, root), t.storefronts)
-    return stage(snap, spark, root, "stored_snapshot", ["retailer", "snapshot_date"])
+    dated = listings.comparable_rows(t.stored_listings, t.storefronts).select("retailer", "snapshot_date")
+    pairs = changes.latest_two_dates(dated)
+    wanted = pairs.select("retailer", F.col("previous_date").alias("snapshot_date")).unionByName(
+        pairs.select("retailer", F.col("present_date").alias("snapshot_date")))
+    rows = t.stored_listings.join(wanted, ["retailer", "snapshot_date"], "left_semi")
+    snap = listings.distinct_by_layout(listings.comparable_rows(rows, t.storefronts))
+    return stage(snap, spark, root, "stored_snapshot")
 
 
 def stored_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Previous and present sides of each retailer's latest stored comparison."""
-    t = Tables(spark, root)
-    snap = changes.with_dedupe_flag(stored_snapshot(spark, root), t.storefronts)
+    snap = changes.with_dedupe_flag(stored_snapshot(spark, root))
     return changes.split_sides(snap, changes.latest_two_dates(snap))
 
 

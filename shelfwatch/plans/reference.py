@@ -1,17 +1,15 @@
 """DuckDB reference SQL of the jobs that plain SQL can state.
 
-Each ``sql/<name>.sql`` file computes what the job of the same name returns,
-over the input tables registered as views under their own names.  The tests
-run both and compare the rows.
+The SQL lives beside the jobs it checks (``stored_sql``); each statement
+computes what the job of the same name returns, over the input tables
+registered as views under their own names.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from shelfwatch.plans.stored_sql import REFERENCE_SQL
 
 
 def reference_sql() -> dict[str, str]:
     """Job name to its DuckDB SQL."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(REFERENCE_SQL)

@@ -34,9 +34,9 @@ def report_sides(spark: SparkSession, root: str, layouts: tuple[str, ...]) -> tu
     prev_dates = (stored.where(F.col("snapshot_date") < F.col("present_date"))
                   .groupBy("retailer").agg(F.max("snapshot_date").alias("snapshot_date")))
     prev_rows = t.stored_listings.join(prev_dates, ["retailer", "snapshot_date"], "left_semi")
-    previous = listings.distinct_listings(listings.filter_comparable(prev_rows, fronts), fronts)
+    previous = listings.distinct_by_layout(listings.comparable_rows(prev_rows, fronts))
 
-    prev = changes.with_dedupe_flag(previous, fronts)
+    prev = changes.with_dedupe_flag(previous)
     pres = changes.with_dedupe_flag(present, fronts)
     return prev, pres, present_dates
 
