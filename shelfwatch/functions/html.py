@@ -17,6 +17,8 @@ with no open element is ignored; void elements never hold children.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+import re
+from html import unescape
 from html.parser import HTMLParser
 from typing import Iterable, Iterator
 
@@ -125,15 +127,32 @@ class _Record:
         self.within = [0] * n_fields
 
 
-class _Extractor(HTMLParser):
+class _Builder:
+    """Element stack and open records, fed with start tags, end tags and text.
+
+    Selectors are indexed by tag name, so a start tag only tests the selectors
+    that can match it, and its attributes are parsed only when one needs them.
+    """
+
     def __init__(self, specs: tuple):
-        super().__init__(convert_charrefs=True)
         self.specs = specs
         self.stack: list = []
         self.active: list = []
         self.captures: list = []
         self.records: list = []
         self.counters = [0] * len(specs)
+        self.record_tags: dict = {}
+        self.field_tags: list = []
+        self.within_fields: list = []
+        for i, spec in enumerate(specs):
+            if spec.record is not None:
+                self.record_tags.setdefault(spec.record.tag, []).append(i)
+            by_tag: dict = {}
+            for fi, f in enumerate(spec.fields):
+                if f.within is None:
+                    by_tag.setdefault(f.selector.tag, []).append(fi)
+            self.field_tags.append(by_tag)
+            self.within_fields.append([fi for fi, f in enumerate(spec.fields) if f.within is not None])
         for i, spec in enumerate(specs):
             if spec.record is None:
                 self._open_record(i, None)
@@ -146,44 +165,65 @@ class _Extractor(HTMLParser):
         if entry is not None:
             entry[1].append(rec)
 
-    def handle_starttag(self, tag, attrs):
-        ad = {k: ("" if v is None else v) for k, v in attrs}
-        cls = ad.get("class")
-        words = tuple(cls.split()) if cls else ()
+    def start(self, tag: str, attrs) -> None:
+        """Open an element; ``attrs`` is a dict or the raw attribute text of the tag."""
         entry = [tag, [], [], []]
+        ad = words = None
         for rec in self.active:
-            fields = self.specs[rec.spec_idx].fields
-            for fi, f in enumerate(fields):
+            si = rec.spec_idx
+            by_tag = self.field_tags[si]
+            candidates = by_tag.get(tag, ())
+            wild = by_tag.get(None, ())
+            inner = self.within_fields[si]
+            if not (candidates or wild or inner):
+                continue
+            if ad is None:
+                ad = attrs if isinstance(attrs, dict) else _attributes(attrs)
+                cls = ad.get("class")
+                words = tuple(cls.split()) if cls else ()
+            fields = self.specs[si].fields
+            for group in (candidates, wild):
+                for fi in group:
+                    if not rec.done[fi] and fields[fi].selector.matches(tag, ad, words):
+                        self._resolve(rec, fi, fields[fi], ad, entry)
+            for fi in inner:
                 if rec.done[fi]:
                     continue
-                if f.within is not None:
-                    state = rec.within[fi]
-                    if state == 0:
-                        if f.within.matches(tag, ad, words):
-                            rec.within[fi] = 1
-                            entry[3].append((rec, fi))
-                        continue
-                    if state == 2:
-                        continue
-                if f.selector.matches(tag, ad, words):
-                    rec.done[fi] = True
-                    if f.exists:
-                        rec.values[fi] = "1"
-                    elif f.attr is not None:
-                        rec.values[fi] = ad.get(f.attr)
-                    else:
-                        cap = [rec, fi, []]
-                        self.captures.append(cap)
-                        entry[2].append(cap)
-        for si, spec in enumerate(self.specs):
-            if spec.record is not None and spec.record.matches(tag, ad, words):
-                self._open_record(si, entry)
+                f = fields[fi]
+                state = rec.within[fi]
+                if state == 0:
+                    if f.within.matches(tag, ad, words):
+                        rec.within[fi] = 1
+                        entry[3].append((rec, fi))
+                elif state == 1 and f.selector.matches(tag, ad, words):
+                    self._resolve(rec, fi, f, ad, entry)
+        spec_ids = self.record_tags.get(tag, ()) + tuple(self.record_tags.get(None, ())) \
+            if None in self.record_tags else self.record_tags.get(tag, ())
+        if spec_ids:
+            if ad is None:
+                ad = attrs if isinstance(attrs, dict) else _attributes(attrs)
+                cls = ad.get("class")
+                words = tuple(cls.split()) if cls else ()
+            for si in spec_ids:
+                if self.specs[si].record.matches(tag, ad, words):
+                    self._open_record(si, entry)
         if tag in VOID_ELEMENTS:
             self._close(entry)
         else:
             self.stack.append(entry)
 
-    def handle_endtag(self, tag):
+    def _resolve(self, rec, fi: int, f, ad: dict, entry) -> None:
+        rec.done[fi] = True
+        if f.exists:
+            rec.values[fi] = "1"
+        elif f.attr is not None:
+            rec.values[fi] = ad.get(f.attr)
+        else:
+            cap = [rec, fi, []]
+            self.captures.append(cap)
+            entry[2].append(cap)
+
+    def end(self, tag: str) -> None:
         stack = self.stack
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == tag:
@@ -191,9 +231,9 @@ class _Extractor(HTMLParser):
                     self._close(stack.pop())
                 return
 
-    def handle_data(self, data):
+    def data(self, text: str) -> None:
         for cap in self.captures:
-            cap[2].append(data)
+            cap[2].append(text)
 
     def _close(self, entry) -> None:
         for cap in entry[2]:
@@ -206,33 +246,107 @@ class _Extractor(HTMLParser):
             rec.within[fi] = 2
 
     def finish(self) -> list:
-        try:
-            self.close()
-        finally:
-            while self.stack:
-                self._close(self.stack.pop())
-            for cap in list(self.captures):
-                rec, fi, parts = cap
-                rec.values[fi] = "".join(parts)
-            self.captures = []
+        while self.stack:
+            self._close(self.stack.pop())
+        for cap in list(self.captures):
+            rec, fi, parts = cap
+            rec.values[fi] = "".join(parts)
+        self.captures = []
         return self.records
 
 
-def extract(html: str, specs: tuple) -> list:
+class _StdlibTokenizer(HTMLParser):
+    """Feeds a builder from the standard library's event parser."""
+
+    def __init__(self, builder: _Builder):
+        super().__init__(convert_charrefs=True)
+        self.builder = builder
+
+    def handle_starttag(self, tag, attrs):
+        self.builder.start(tag, {k: ("" if v is None else v) for k, v in attrs})
+
+    def handle_endtag(self, tag):
+        self.builder.end(tag)
+
+    def handle_data(self, data):
+        self.builder.data(data)
+
+
+# One pass over a document: comments, declarations, end tags and start tags
+# (quoted attribute values may hold '>'); text is what lies between matches.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>"
+    r"|<\?[^>]*>"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    re.S)
+_ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_TEXT = {name: re.compile(r"</%s(?=[\s/>])" % name, re.I) for name in ("script", "style")}
+
+
+def _attributes(text: str) -> dict:
+    ad = {}
+    for m in _ATTR.finditer(text):
+        dq, sq, bare = m.group(2), m.group(3), m.group(4)
+        value = dq if dq is not None else sq if sq is not None else bare
+        if value is None:
+            ad[m.group(1).lower()] = ""
+        else:
+            ad[m.group(1).lower()] = unescape(value) if "&" in value else value
+    return ad
+
+
+def _regex_tokenize(doc: str, builder: _Builder) -> None:
+    """Feed a builder by scanning the document with compiled regular expressions."""
+    pos, n = 0, len(doc)
+    token = _TOKEN
+    while pos < n:
+        m = token.search(doc, pos)
+        if m is None:
+            text = doc[pos:]
+            builder.data(unescape(text) if "&" in text else text)
+            return
+        if m.start() > pos:
+            text = doc[pos:m.start()]
+            builder.data(unescape(text) if "&" in text else text)
+        pos = m.end()
+        end_name, start_name, rest = m.group(1, 2, 3)
+        if end_name is not None:
+            builder.end(end_name.lower())
+        elif start_name is not None:
+            tag = start_name.lower()
+            closed = rest.endswith("/")
+            builder.start(tag, rest)
+            if closed:
+                builder.end(tag)
+            elif tag in _RAW_TEXT:
+                stop = _RAW_TEXT[tag].search(doc, pos)
+                raw_end = stop.start() if stop else n
+                if raw_end > pos:
+                    builder.data(doc[pos:raw_end])
+                pos = raw_end
+
+
+def extract(html: str, specs: tuple, tokenizer: str = "regex") -> list:
     """All records of ``specs`` in one document, in document order of their start tags.
 
     Returns ``(spec_index, card_idx, values)`` triples; ``card_idx`` counts from 1
-    per spec.  Malformed input never raises: what was parsed is returned.
+    per spec.  ``tokenizer`` is "regex" (fast) or "stdlib" (the standard
+    library's event parser); both give the same records on well-formed pages.
+    Malformed input never raises: what was parsed is returned.
     """
-    parser = _Extractor(specs)
+    builder = _Builder(specs)
     try:
-        parser.feed(html)
+        if tokenizer == "stdlib":
+            parser = _StdlibTokenizer(builder)
+            parser.feed(html)
+            parser.close()
+        else:
+            _regex_tokenize(html, builder)
     except Exception:  # a broken document yields the records read so far
         pass
-    try:
-        records = parser.finish()
-    except Exception:
-        records = parser.records
+    records = builder.finish()
     return [(r.spec_idx, r.card_idx, r.values) for r in records]
 
 

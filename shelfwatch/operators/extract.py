@@ -13,15 +13,22 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch import profiles
+from shelfwatch.functions import html as html_module
 from shelfwatch.functions import text
 from shelfwatch.functions.html import Field, RecordSpec, any_of, attr_contains, css, extract_arrow_batches, \
     output_fields
 
+# The parser is the only library code that runs in Python workers.  It needs
+# only the standard library and pyarrow, so it travels with each task by value
+# and executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(html_module)
+
 # Badge icons of marketplace cards, matched inside the decoded style attribute.
 MALL_BADGE = "badges/mall-108-54.png"
 MART_BADGE = "badges/mart-64-32.png"

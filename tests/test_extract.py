@@ -185,3 +185,17 @@ def test_malformed_pages_table(spark, sf001):
         F.col("page_id").cast("bigint").alias("capture_id"), "html")
     spec = (RecordSpec("li", css("li"), ()),)
     assert ex.extract_records(pages, spec, ["capture_id"]).count() == 1413
+
+
+def test_both_tokenizers_agree_on_every_page(data_dir):
+    import pyarrow.parquet as pq
+    for folder in ("sf0.01", "odd"):
+        for table, specs in (("shop_pages", ex.SHOP_SPECS), ("social_pages", ex.SOCIAL_SPECS)):
+            docs = pq.read_table(f"{data_dir / folder}/{table}.parquet", columns=["html"]).column(0).to_pylist()
+            for doc in docs:
+                if doc:
+                    assert extract(doc, specs) == extract(doc, specs, tokenizer="stdlib")
+    spec = (RecordSpec("li", css("li"), (Field("text", css(None)),)),)
+    for doc in pq.read_table(f"{data_dir / 'sf0.01'}/pages.parquet", columns=["html"]).column(0).to_pylist():
+        if doc:
+            assert extract(doc, spec) == extract(doc, spec, tokenizer="stdlib")
