@@ -45,25 +45,52 @@ def change_summary(changes: DataFrame) -> DataFrame:
 
 
 SORT_TIES = ["basepack", "grammage", "attr_prev", "attr_now", "brand", "report_time_from", "report_time_to"]
+LOG_COLUMNS = ["keyword", "basepack", "grammage", "attr_changed", "attr_prev", "attr_now", "brand",
+               "report_time_from", "report_time_to"]
+
+
+def number_rows(df: DataFrame, group: str, order: list, name: str = "row_no") -> DataFrame:
+    """Number each group's rows from 1 in ``order`` without putting a group in one task.
+
+    The rows are range-partitioned and sorted on (group, order), so a group may
+    span several partitions and each partition holds a contiguous run of it.
+    Within a partition a row's place follows from its monotonically increasing
+    id; a group's offset in a partition is the count of its rows in earlier
+    partitions, taken from a table of one row per (partition, group).
+    """
+    keys = [F.col(group).asc_nulls_first()] + order
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) \
+        .withColumn("_id", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright(F.col("_id"), 33))
+    runs = ordered.groupBy("_part", group).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return ordered.join(offsets.select("_part", group, "_first", "_offset"), ["_part", group]) \
+        .withColumn(name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")) \
+        .drop("_part", "_id", "_first", "_offset")
+
+
+def _sort_order() -> list:
+    return [F.col(c).asc_nulls_first() for c in ["keyword", "attr_changed", *SORT_TIES]]
 
 
 def sort_changes(changes: DataFrame) -> DataFrame:
     """Number each retailer's change rows by keyword, then change type, then the other
     columns (nulls first), so only identical rows can swap places."""
-    order = [F.col(c).asc_nulls_first() for c in ["keyword", "attr_changed", *SORT_TIES]]
-    w = Window.partitionBy("retailer").orderBy(*order)
-    return changes.select("retailer", F.row_number().over(w).cast("bigint").alias("row_no"), "keyword",
-                          "basepack", "grammage", "attr_changed", "attr_prev", "attr_now", "brand",
-                          "report_time_from", "report_time_to")
+    return number_rows(changes, "retailer", _sort_order()).select("retailer", "row_no", *LOG_COLUMNS)
 
 
 def preview_changes(changes: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of each retailer's sorted change log.
 
     A ``row_number() <= n`` filter lets Spark keep only the top rows of each
-    retailer in every task before the shuffle (window group limit).
+    retailer in every task before the shuffle (window group limit), so no task
+    holds more than ``n`` rows of a retailer.
     """
-    return sort_changes(changes).where(F.col("row_no") <= n)
+    w = Window.partitionBy("retailer").orderBy(*_sort_order())
+    ranked = changes.withColumn("row_no", F.row_number().over(w).cast("bigint"))
+    return ranked.where(F.col("row_no") <= n).select("retailer", "row_no", *LOG_COLUMNS)
 
 
 def summary_table_html(summary: DataFrame) -> DataFrame:

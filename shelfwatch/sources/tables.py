@@ -22,18 +22,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-#: Tables holding whole captured documents, parsed in Python tasks.
-DOCUMENT_TABLES = ("shop_pages", "social_pages")
+#: Tables that grow with the data: captured documents, sheets and history.
+#: The dictionaries (storefronts, search terms, brands) stay small.
+FACT_TABLES = ("shop_pages", "social_pages", "stored_listings", "post_sheet")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a document scan at least one task per core.
+    """Give a scan of a growing table at least one task per core.
 
-    A capture table normally has far more file splits than the cluster has
-    cores, and each split is parsed where it is read.  Only when a scan has
-    fewer splits than cores (a small table stored as a few row groups) are its
-    rows spread round-robin over that many tasks.  The check plans the bare
-    scan, which reads the file listing only.
+    Such a table normally has far more file splits than the cluster has cores,
+    and each split is processed where it is read.  Only when a scan has fewer
+    splits than cores (a small table stored as a few row groups) are its rows
+    spread round-robin over that many tasks.  The check plans the bare scan,
+    which reads the file listing only.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() < cores:
@@ -42,7 +43,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The input tables under one root folder; document tables come spread over the cores."""
+    """The input tables under one root folder; growing tables come spread over the cores."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,7 +52,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             scan = read_table(self.spark, self.root, name)
-            return spread(scan) if name in DOCUMENT_TABLES else scan
+            return spread(scan) if name in FACT_TABLES else scan
         raise AttributeError(name)
 
 
