@@ -117,54 +117,72 @@ def _text_or_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def _price_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
+    return _pair_rule(prev, pres, keys, ["keyword", "basepack", "grammage"], "list_price", PRICE,
+                      lambda a, b: a != b, _money)
+
+
+def _offer_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
+    return _pair_rule(prev, pres, keys, ["keyword", "basepack", "grammage"], "offer_price", OFFER,
+                      lambda a, b: ~a.eqNullSafe(b), _money_or_empty)
+
+
+def _size_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
+    return _pair_rule(prev, pres, keys, ["keyword", "basepack", "list_price"], "grammage", GRAMMAGE,
+                      lambda a, b: ~a.eqNullSafe(b), _text_or_empty)
+
+
+def _new_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
+    return _anti_rule(pres, prev, keys, NEW, None)
+
+
+def _dropped_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
+    """Dropped rows with a null time; ``_stamp`` fills in the present snapshot's latest time."""
+    return _anti_rule(prev, pres, keys, DROPPED, F.lit(None))
+
+
+def _stamp(rows: DataFrame, prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the comparison's window: the previous side's earliest time to every row, and the
+    present side's latest time to dropped rows.  One join per window, after the union."""
+    start, end = _stamps(prev, pres, keys)
+    stamped = rows.join(start, keys, "left").join(end, keys, "left")
+    to = F.when(F.col("attr_changed") == DROPPED, F.col("_present_end")).otherwise(F.col("report_time_to"))
+    return stamped.withColumn("report_time_to", to).select(*keys, *RULE_COLUMNS)
+
+
 def price_changes(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Same keyword, basepack and pack size (nulls match nothing), different list price."""
-    rows = _pair_rule(prev, pres, keys, ["keyword", "basepack", "grammage"], "list_price", PRICE,
-                      lambda a, b: a != b, _money)
-    return _stamp_from(rows, prev, keys)
+    return _stamp(_price_rows(prev, pres, keys), prev, pres, keys)
 
 
 def offer_changes(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Same keys, offer price differs; a null offer differs from any value."""
-    rows = _pair_rule(prev, pres, keys, ["keyword", "basepack", "grammage"], "offer_price", OFFER,
-                      lambda a, b: ~a.eqNullSafe(b), _money_or_empty)
-    return _stamp_from(rows, prev, keys)
+    return _stamp(_offer_rows(prev, pres, keys), prev, pres, keys)
 
 
 def pack_size_changes(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Same keyword, basepack and list price, pack size differs (null-safe); the row
     carries the present pack size."""
-    rows = _pair_rule(prev, pres, keys, ["keyword", "basepack", "list_price"], "grammage", GRAMMAGE,
-                      lambda a, b: ~a.eqNullSafe(b), _text_or_empty)
-    return _stamp_from(rows, prev, keys)
+    return _stamp(_size_rows(prev, pres, keys), prev, pres, keys)
 
 
 def new_listings(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Present rows whose product is nowhere in the previous snapshot."""
-    rows = _anti_rule(pres, prev, keys, NEW, None)
-    return _stamp_from(rows, prev, keys)
+    return _stamp(_new_rows(prev, pres, keys), prev, pres, keys)
 
 
 def dropped_listings(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Previous rows whose product is nowhere in the present snapshot; the time is the
     latest of the present snapshot."""
-    rows = _anti_rule(prev, pres, keys, DROPPED, F.lit(None)).drop("report_time_to")
-    _, end = _stamps(prev, pres, keys)
-    rows = rows.join(end, keys, "left").withColumnRenamed("_present_end", "report_time_to")
-    return _stamp_from(rows, prev, keys)
-
-
-def _stamp_from(rows: DataFrame, prev: DataFrame, keys: list[str]) -> DataFrame:
-    start, _ = _stamps(prev, prev, keys)
-    return rows.join(start, keys, "left").select(*keys, *RULE_COLUMNS)
+    return _stamp(_dropped_rows(prev, pres, keys), prev, pres, keys)
 
 
 RULES = {
-    PRICE: price_changes,
-    OFFER: offer_changes,
-    GRAMMAGE: pack_size_changes,
-    NEW: new_listings,
-    DROPPED: dropped_listings,
+    PRICE: _price_rows,
+    OFFER: _offer_rows,
+    GRAMMAGE: _size_rows,
+    NEW: _new_rows,
+    DROPPED: _dropped_rows,
 }
 
 
@@ -174,7 +192,7 @@ def change_log(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out
+    return _stamp(out, prev, pres, keys)
 
 
 def latest_two_dates(snapshot: DataFrame) -> DataFrame:
