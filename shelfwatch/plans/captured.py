@@ -162,3 +162,9 @@ def weekly_change_log(spark: SparkSession, root: str) -> DataFrame:
 def brand_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly changes per own brand and change type across retailers and runs."""
     return insights.brand_change_counts(weekly_change_log(spark, root))
+
+
+def badge_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of marketplace result cards carrying the mall or mart badge, per search, over the
+    pages the novelty cutoff keeps."""
+    return insights.badge_share(captures.novelty_cutoff(common.chosen_shop_records(spark, root)))

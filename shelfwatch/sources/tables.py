@@ -98,3 +98,26 @@ def read_post_history(spark: SparkSession, path: str) -> DataFrame:
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schemas.POST_HISTORY)
     return spark.read.schema(schemas.POST_HISTORY).parquet(path)
+
+
+def read_html_files(spark: SparkSession, path: str, glob: str = "*.html") -> DataFrame:
+    """Saved pages from a folder of ``.html`` files as capture rows.
+
+    ``page_url`` is the file path and ``captured_at`` its modification time (UTC);
+    the bytes are decoded as UTF-8.  The folder is listed by Spark's binary file
+    source, so files are read in parallel and no file passes through the driver.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return files.select(
+        F.col("path").alias("page_url"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
+        F.decode(F.col("content"), "UTF-8").alias("html"))
+
+
+def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
+    """Stored weekly sheets exported as CSV with a header, under the declared schema.
+
+    Missing cells read as empty text, as in the sheets, and are normalised later.
+    """
+    return (spark.read.schema(schemas.STORED_LISTINGS).option("header", "true")
+            .option("emptyValue", "").option("nullValue", None).option("mode", "PERMISSIVE").csv(path))

@@ -85,3 +85,17 @@ def test_history_load_declares_schema(spark, sf001, tmp_path):
     from shelfwatch.sources.tables import read_post_history
     empty = read_post_history(spark, str(tmp_path / "absent"))
     assert empty.count() == 0 and empty.schema == schemas.POST_HISTORY
+
+
+def test_sources_for_saved_files(spark, tmp_path, sf0001):
+    from shelfwatch.sources.tables import read_html_files, read_sheet_export
+    # Made-up saved page.
+    (tmp_path / "a.html").write_text("<html><body><div role=\"article\">x</div></body></html>", encoding="utf-8")
+    (tmp_path / "skip.txt").write_text("not a page", encoding="utf-8")
+    pages = read_html_files(spark, str(tmp_path)).collect()
+    assert len(pages) == 1 and pages[0].html.startswith("<html>") and pages[0].page_url.endswith("a.html")
+    sheet = spark.read.parquet(f"{sf0001}/stored_listings.parquet")
+    out = str(tmp_path / "sheet_csv")
+    sheet.write.option("header", "true").csv(out)
+    back = read_sheet_export(spark, out)
+    assert back.schema == schemas.STORED_LISTINGS and back.count() == sheet.count()
