@@ -57,6 +57,11 @@ class Selector:
     tag: str | None
     alternatives: tuple = ((),)
 
+    def maybe(self, raw: str) -> bool:
+        """False when the raw attribute text (free of entities) cannot satisfy any
+        alternative, because a required value does not occur in it."""
+        return any(all(c.value in raw for c in conds) for conds in self.alternatives)
+
     def matches(self, tag: str, attrs: dict, class_words: tuple) -> bool:
         if self.tag is not None and tag != self.tag:
             return False
@@ -168,7 +173,18 @@ class _Builder:
     def start(self, tag: str, attrs) -> None:
         """Open an element; ``attrs`` is a dict or the raw attribute text of the tag."""
         entry = [tag, [], [], []]
-        ad = words = None
+        raw = attrs if isinstance(attrs, str) else None
+        quick = raw is not None and "&" not in raw
+        parsed = None
+
+        def attributes():
+            nonlocal parsed
+            if parsed is None:
+                ad = attrs if raw is None else _attributes(raw)
+                cls = ad.get("class")
+                parsed = (ad, tuple(cls.split()) if cls else ())
+            return parsed
+
         for rec in self.active:
             si = rec.spec_idx
             by_tag = self.field_tags[si]
@@ -177,36 +193,43 @@ class _Builder:
             inner = self.within_fields[si]
             if not (candidates or wild or inner):
                 continue
-            if ad is None:
-                ad = attrs if isinstance(attrs, dict) else _attributes(attrs)
-                cls = ad.get("class")
-                words = tuple(cls.split()) if cls else ()
             fields = self.specs[si].fields
             for group in (candidates, wild):
                 for fi in group:
-                    if not rec.done[fi] and fields[fi].selector.matches(tag, ad, words):
+                    if rec.done[fi]:
+                        continue
+                    sel = fields[fi].selector
+                    if quick and not sel.maybe(raw):
+                        continue
+                    ad, words = attributes()
+                    if sel.matches(tag, ad, words):
                         self._resolve(rec, fi, fields[fi], ad, entry)
             for fi in inner:
                 if rec.done[fi]:
                     continue
                 f = fields[fi]
                 state = rec.within[fi]
+                sel = f.within if state == 0 else f.selector
+                if state == 2 or (quick and not sel.maybe(raw)):
+                    continue
+                ad, words = attributes()
+                if not sel.matches(tag, ad, words):
+                    continue
                 if state == 0:
-                    if f.within.matches(tag, ad, words):
-                        rec.within[fi] = 1
-                        entry[3].append((rec, fi))
-                elif state == 1 and f.selector.matches(tag, ad, words):
+                    rec.within[fi] = 1
+                    entry[3].append((rec, fi))
+                else:
                     self._resolve(rec, fi, f, ad, entry)
-        spec_ids = self.record_tags.get(tag, ()) + tuple(self.record_tags.get(None, ())) \
-            if None in self.record_tags else self.record_tags.get(tag, ())
-        if spec_ids:
-            if ad is None:
-                ad = attrs if isinstance(attrs, dict) else _attributes(attrs)
-                cls = ad.get("class")
-                words = tuple(cls.split()) if cls else ()
-            for si in spec_ids:
-                if self.specs[si].record.matches(tag, ad, words):
-                    self._open_record(si, entry)
+        spec_ids = self.record_tags.get(tag, ())
+        if None in self.record_tags:
+            spec_ids = tuple(spec_ids) + tuple(self.record_tags[None])
+        for si in spec_ids:
+            sel = self.specs[si].record
+            if quick and not sel.maybe(raw):
+                continue
+            ad, words = attributes()
+            if sel.matches(tag, ad, words):
+                self._open_record(si, entry)
         if tag in VOID_ELEMENTS:
             self._close(entry)
         else:
@@ -298,17 +321,19 @@ def _attributes(text: str) -> dict:
 
 
 def _regex_tokenize(doc: str, builder: _Builder) -> None:
-    """Feed a builder by scanning the document with compiled regular expressions."""
-    pos, n = 0, len(doc)
-    token = _TOKEN
-    while pos < n:
-        m = token.search(doc, pos)
-        if m is None:
-            text = doc[pos:]
-            builder.data(unescape(text) if "&" in text else text)
-            return
-        if m.start() > pos:
-            text = doc[pos:m.start()]
+    """Feed a builder by scanning the document with compiled regular expressions.
+
+    Text is only sliced and decoded while some field is capturing it.
+    """
+    pos = 0
+    skip_to = 0
+    captures = builder.captures
+    for m in _TOKEN.finditer(doc):
+        start = m.start()
+        if start < skip_to:
+            continue
+        if start > pos and captures:
+            text = doc[pos:start]
             builder.data(unescape(text) if "&" in text else text)
         pos = m.end()
         end_name, start_name, rest = m.group(1, 2, 3)
@@ -316,16 +341,18 @@ def _regex_tokenize(doc: str, builder: _Builder) -> None:
             builder.end(end_name.lower())
         elif start_name is not None:
             tag = start_name.lower()
-            closed = rest.endswith("/")
             builder.start(tag, rest)
-            if closed:
+            if rest.endswith("/"):
                 builder.end(tag)
             elif tag in _RAW_TEXT:
                 stop = _RAW_TEXT[tag].search(doc, pos)
-                raw_end = stop.start() if stop else n
-                if raw_end > pos:
+                raw_end = stop.start() if stop else len(doc)
+                if raw_end > pos and captures:
                     builder.data(doc[pos:raw_end])
-                pos = raw_end
+                pos = skip_to = raw_end
+    if pos < len(doc) and captures:
+        text = doc[pos:]
+        builder.data(unescape(text) if "&" in text else text)
 
 
 def extract(html: str, specs: tuple, tokenizer: str = "regex") -> list:
