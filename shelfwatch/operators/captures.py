@@ -93,26 +93,28 @@ def snapshot_rows(chosen_cards: DataFrame, brand_list: DataFrame) -> DataFrame:
     keeps titled cards with an offer price.  Marketplace and darkstore rows are
     distinct.  The brand is tagged from the title.
     """
-    def finish(df: DataFrame, basepack, grammage) -> DataFrame:
-        rows = df.select(
+    def shape(df: DataFrame, basepack, grammage) -> DataFrame:
+        return df.select(
             "retailer", "snapshot_date", "keyword", F.col("title").alias("sku"), basepack.alias("basepack"),
             grammage.alias("grammage"), "list_price", "offer_price", "report_time")
-        return text.with_brand(rows, F.col("sku"), brand_list)
 
     relevant = text.relevance(F.col("keyword"), F.col("title")) == "relevant"
     grocery = extract.grocery_cards(chosen_cards).where(
         F.col("title").isNotNull() & F.col("list_price").isNotNull() & relevant)
-    grocery = finish(grocery, F.col("title"), F.col("quantity"))
+    grocery = shape(grocery, F.col("title"), F.col("quantity"))
 
     market_cards = extract.marketplace_cards(novelty_cutoff(chosen_cards)).where(
         F.col("title").isNotNull() & F.col("offer_price").isNotNull() & relevant)
     g, b = pack_size_columns(F.col("title"))
-    market = finish(market_cards, b, g).distinct()
+    market = shape(market_cards, b, g).distinct()
 
     dark_cards = extract.darkstore_cards(chosen_cards).where(
         F.col("title").isNotNull() & F.col("offer_price").isNotNull())
-    dark = finish(dark_cards, b, g).distinct()
-    return grocery.unionByName(market).unionByName(dark).select(*schemas.SNAPSHOT_COLUMNS)
+    dark = shape(dark_cards, b, g).distinct()
+    # The brand depends on the title alone, so rows identical before tagging stay
+    # identical after it: tagging once after the union keeps the distinct rows right.
+    rows = grocery.unionByName(market).unionByName(dark)
+    return text.with_brand(rows, F.col("sku"), brand_list).select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def validate_captures(shop_pages: DataFrame, storefronts: DataFrame, records: DataFrame) -> DataFrame:
