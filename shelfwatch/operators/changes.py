@@ -36,7 +36,6 @@ DROPPED = "dropped from results"
 
 RULE_COLUMNS = ["keyword", "basepack", "grammage", "attr_changed", "attr_prev", "attr_now", "brand",
                 "report_time_from", "report_time_to"]
-SIDE_COLUMNS = ["keyword", "basepack", "grammage", "list_price", "offer_price", "brand", "report_time"]
 
 
 def with_dedupe_flag(snapshot: DataFrame, storefronts: DataFrame | None = None) -> DataFrame:

@@ -7,10 +7,8 @@ Jobs that use the parsed records more than once stage them first (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwatch import schemas
-from shelfwatch.operators import captures, changes, extract, insights, listings
+from shelfwatch.operators import captures, changes, extract, insights
 from shelfwatch.plans import common
 from shelfwatch.session import dataset_dir
 from shelfwatch.sources import sinks

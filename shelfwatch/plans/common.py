@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch import schemas
 from shelfwatch.operators import captures, changes, extract, listings
 from shelfwatch.session import dataset_dir
 from shelfwatch.sources.tables import Tables
@@ -89,7 +88,3 @@ def stored_change_log(spark: SparkSession, root: str) -> DataFrame:
 def latest_run_dates(shop_pages: DataFrame) -> DataFrame:
     """Each retailer's latest snapshot_date in the captures (its present run)."""
     return shop_pages.groupBy("retailer").agg(F.max("snapshot_date").alias("present_date"))
-
-
-def empty_changes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.CHANGES)
