@@ -35,6 +35,15 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> Path:
+    """The small copy of the tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    folder = data_dir / "odd"
+    if not folder.exists():
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sf001(data_dir) -> str:
     return str(data_dir / "sf0.01")

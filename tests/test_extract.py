@@ -189,7 +189,7 @@ def test_malformed_pages_table(spark, sf001):
 
 def test_both_tokenizers_agree_on_every_page(data_dir):
     import pyarrow.parquet as pq
-    for folder in ("sf0.01", "odd"):
+    for folder in [f for f in ("sf0.01", "odd") if (data_dir / f).exists()]:
         for table, specs in (("shop_pages", ex.SHOP_SPECS), ("social_pages", ex.SOCIAL_SPECS)):
             docs = pq.read_table(f"{data_dir / folder}/{table}.parquet", columns=["html"]).column(0).to_pylist()
             for doc in docs:

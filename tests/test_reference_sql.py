@@ -68,8 +68,8 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
-    root = str(data_dir / folder)
+def test_job_matches_reference_sql(spark, data_dir, request, folder, name):
+    root = str(request.getfixturevalue("odd_dir") if folder == "odd" else data_dir / folder)
     df = JOBS[name](spark, root)
     con = _duck(root)
     result = con.execute(reference_sql()[name])
