@@ -53,3 +53,16 @@ def test_weekly_pair_equals_its_own_comparison(spark, sf0001):
         .drop("from_date", "to_date")
     assert _bag(one) == _bag(alone)
     assert weekly.where(F.col("from_date") >= F.col("to_date")).count() == 0
+
+
+def test_digest_counts_match_reports(spark, sf001):
+    counts = Counter()
+    for job in (reports.grocery_change_report, reports.marketplace_change_report, reports.darkstore_change_report):
+        counts.update(r.retailer for r in job(spark, sf001).collect())
+    digest = reports.change_digest(spark, sf001).collect()
+    fronts = {r.retailer for r in Tables(spark, sf001).storefronts.collect()}
+    assert {d.retailer for d in digest} == fronts
+    for d in digest:
+        assert d.item_count == counts.get(d.retailer, 0)
+        assert d.subject == f"CI {d.retailer}: " + (d.as_of.strftime("%d-%b-%y") if d.as_of else "")
+        assert d.body_html.startswith("<table>") and d.body_html.endswith("</table>")
