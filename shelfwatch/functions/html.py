@@ -388,13 +388,16 @@ def output_fields(specs: tuple) -> list:
 
 
 def extract_arrow_batches(batches: Iterable[pa.RecordBatch], specs: tuple, keep: list,
-                          html_col: str = "html", chunk_rows: int = 256) -> Iterator[pa.RecordBatch]:
+                          html_col: str = "html", chunk_rows: int = 256,
+                          headers: bool = False) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: one output row per record of every document.
 
     ``keep`` columns of the input row are repeated on each of its records; the
     output adds ``record`` (spec name), ``card_idx`` and one string column per
-    field.  Input batches are processed in slices of ``chunk_rows`` documents so
-    memory stays bounded by the slice, not the batch.
+    field.  With ``headers`` every non-empty document also gets one row with a
+    null ``record`` and ``card_idx`` 0, so callers can reason about documents
+    without reading them again.  Input batches are processed in slices of
+    ``chunk_rows`` documents so memory stays bounded by the slice, not the batch.
     """
     names = output_fields(specs)
     slot = {n: i for i, n in enumerate(names)}
@@ -409,6 +412,12 @@ def extract_arrow_batches(batches: Iterable[pa.RecordBatch], specs: tuple, keep:
             for i, doc in enumerate(docs):
                 if not doc:
                     continue
+                if headers:
+                    src.append(i)
+                    kinds.append(None)
+                    cards.append(0)
+                    for c in cols:
+                        c.append(None)
                 for spec_idx, card_idx, values in extract(doc, specs):
                     src.append(i)
                     kinds.append(spec_names[spec_idx])

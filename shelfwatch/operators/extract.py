@@ -100,19 +100,20 @@ def nonempty_html() -> F.Column:
     return F.col("html").isNotNull() & (F.col("html") != "")
 
 
-def extract_records(captures: DataFrame, specs: tuple, keep: list[str]) -> DataFrame:
+def extract_records(captures: DataFrame, specs: tuple, keep: list[str], headers: bool = False) -> DataFrame:
     """One row per record of every non-empty capture, in document order.
 
     Output: the ``keep`` columns, ``record`` (the spec's name), ``card_idx`` (from 1
     per spec and capture) and one string column per field; a missing field is
-    null and never loses the row.
+    null and never loses the row.  ``headers`` adds one row per non-empty capture
+    with a null ``record`` and ``card_idx`` 0.
     """
     source = captures.where(nonempty_html()).select(*keep, "html")
     schema = T.StructType(
         [f for f in source.schema.fields if f.name in keep]
         + [T.StructField("record", T.StringType()), T.StructField("card_idx", T.IntegerType())]
         + [T.StructField(n, T.StringType()) for n in output_fields(specs)])
-    return source.mapInArrow(partial(extract_arrow_batches, specs=specs, keep=list(keep)), schema)
+    return source.mapInArrow(partial(extract_arrow_batches, specs=specs, keep=list(keep), headers=headers), schema)
 
 
 def shop_records(shop_pages: DataFrame, storefronts: DataFrame) -> DataFrame:
@@ -122,6 +123,15 @@ def shop_records(shop_pages: DataFrame, storefronts: DataFrame) -> DataFrame:
     return records.join(layouts, "retailer", "inner").where(F.col("record") == F.col("layout"))
 
 
+def shop_records_with_headers(shop_pages: DataFrame, storefronts: DataFrame) -> DataFrame:
+    """``shop_records`` plus one header row (null ``record``, ``card_idx`` 0) per non-empty
+    capture of a known retailer."""
+    records = extract_records(shop_pages, SHOP_SPECS, SHOP_KEYS, headers=True)
+    layouts = storefronts.select("retailer", "layout")
+    return records.join(layouts, "retailer", "inner") \
+        .where(F.col("record").isNull() | (F.col("record") == F.col("layout")))
+
+
 def records_with_fields(records: DataFrame) -> DataFrame:
     """The records of ``shop_records`` with their layout's raw texts as a map."""
     def field_map(layout: str):

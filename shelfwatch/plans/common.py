@@ -38,11 +38,16 @@ def parsed_shop_records(spark: SparkSession, root: str, staged: bool = True,
 
 
 def chosen_shop_records(spark: SparkSession, root: str, shop_pages: DataFrame | None = None) -> DataFrame:
-    """Staged records of the chosen capture of every page."""
+    """Records of the chosen capture of every page, from one staged parse.
+
+    The parse output, with a header row per non-empty capture, is staged once;
+    the choice of capture and the records both read the staged rows, so every
+    page is read and parsed exactly once.
+    """
     t = Tables(spark, root)
     pages = shop_pages if shop_pages is not None else t.shop_pages
-    records = captures.on_chosen(extract.shop_records(pages, t.storefronts), pages)
-    return stage(records, spark, root, "chosen_records")
+    parsed = stage(extract.shop_records_with_headers(pages, t.storefronts), spark, root, "parsed_pages")
+    return captures.chosen_from_headers(parsed)
 
 
 def capture_snapshot(spark: SparkSession, root: str, shop_pages: DataFrame | None = None) -> DataFrame:
