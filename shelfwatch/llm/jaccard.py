@@ -118,13 +118,24 @@ def member_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, rar
                 names=["set_key", "shingles", "second", "third"])
 
 
+def _pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([column.to_numpy().tobytes()], pa.binary()) for column in batch.columns], names=["places", "values"])
+
+
+def _collected(table: DataFrame, size: int, kind: type) -> np.ndarray:
+    """An array of ``size`` values from rows of a place and a value, both long; they reach the driver packed."""
+    out = np.zeros(size, kind)
+    for places, values in table.mapInArrow(_pack_pairs, "places binary, values binary").toLocalIterator():
+        out[np.frombuffer(places, np.int64)] = np.frombuffer(values, np.int64).astype(kind)
+    return out
+
+
 def _rarity(rows: DataFrame) -> np.ndarray:
     """Magnitude of the count in each of the table's fixed number of counters."""
     counts = rows.where("bins is not null").select(F.explode(F.arrays_zip("bins", "counts")).alias("c")) \
-        .groupBy("c.bins").agg(F.sum("c.counts").alias("n")).select("bins", F.ceil(F.log2("n")).cast("int").alias("n")).toPandas()
-    rarity = np.zeros(1 << RARITY_BITS, np.uint8)
-    rarity[counts["bins"].to_numpy(np.int64)] = counts["n"].to_numpy(np.uint8)
-    return rarity
+        .groupBy("c.bins").agg(F.sum("c.counts").alias("n")).select(F.col("bins").cast("long"), F.ceil(F.log2("n")).cast("long").alias("n"))
+    return _collected(counts, 1 << RARITY_BITS, np.uint8)
 
 
 def _slot(column: str) -> F.Column:
@@ -133,10 +144,8 @@ def _slot(column: str) -> F.Column:
 
 def _member_bits(slots: DataFrame) -> np.ndarray:
     """A table of MEMBER_BITS bits with those of the given slots set."""
-    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(1 << (MEMBER_BITS - 6), np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+    return _collected(words, 1 << (MEMBER_BITS - 6), np.uint64)
 
 
 def _enough(common: str, percent: int) -> F.Column:
