@@ -200,15 +200,18 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     pair = [F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b"), need]
     first = staged(meetings.where(F.col("a.set_key") != F.col("b.set_key")).where(possible).select(*pair).distinct(), "pivot_pairs")
 
-    members = meetings.select(F.col("a.set_key").alias("set_key")).distinct()
-    slots = classes.join(members, "set_key", "left_semi").select(_slot("first_id").alias("slot"))
-    bits = spark.sparkContext.broadcast(_member_bits(slots))
-    sets = texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(
-        partial(member_sets, width=width, percent=percent, rarity=rarity, members=bits),
-        "set_key binary, shingles array<long>, second array<long>, third array<long>")
-    sets = staged(sets.join(members, "set_key", "left_semi").dropDuplicates(["set_key"]), "member_sets")
-
-    pivot_links = staged(_links(first, sets), "pivot_links")
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Links among the pairs; only their texts are read in full again."""
+        members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        slots = classes.join(members, "set_key", "left_semi").select(_slot("first_id").alias("slot"))
+        bits = spark.sparkContext.broadcast(_member_bits(slots))
+        sets = texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(
+            partial(member_sets, width=width, percent=percent, rarity=rarity, members=bits),
+            "set_key binary, shingles array<long>, second array<long>, third array<long>")
+        sets = staged(sets.join(members, "set_key", "left_semi").dropDuplicates(["set_key"]), "member_sets")
+        return staged(_links(pairs, sets), "pair_links")
+
+    pivot_links = compared(first)
     groups = connected_components(pivot_links)
     grouped = meetings.select("token", "a", F.col("a.set_key").alias("node")).join(groups, "node", "left") \
         .select("token", "a", F.coalesce("component", "node").alias("part"))
@@ -216,7 +219,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     grouped = staged(grouped.join(open_tokens, "token", "left_semi"), "open_meetings")
     other = grouped.select("token", F.col("a").alias("b"), F.col("part").alias("part_b"))
     rest = grouped.join(other, "token").where(F.col("part") < F.col("part_b")).where(possible).select(*pair).distinct().join(first, ["a", "b"], "left_anti")
-    links = pivot_links.unionByName(_links(rest, sets))
+    links = pivot_links.unionByName(compared(staged(rest, "other_pairs")))
 
     named = classes.join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left") \
         .select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
