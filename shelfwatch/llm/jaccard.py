@@ -36,8 +36,9 @@ from shelfwatch.llm.words import mix, shingle_sets
 
 #: Counters of the rarity table: one byte each when broadcast.
 RARITY_BITS = 20
-#: Bits of the table that says which texts take part in a comparison.
-MEMBER_BITS = 24
+#: Tables of so many bits, hashed, say which shingles several texts have and which texts
+#: take part in a comparison.  What they let through wrongly is sorted out by the joins.
+SLOT_BITS = 24
 ORDERS = (1, 2, 3)
 
 SIGNATURE = "doc_id {id}, n_shingles long, set_key binary, bins array<int>, counts array<int>"
@@ -85,18 +86,35 @@ def prefix(shingles: np.ndarray, rarity: np.ndarray, order: int, percent: int) -
     return shingles[np.argsort(rank)]
 
 
-def prefix_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity) -> Iterator[pa.RecordBatch]:
-    """One row for each prefix shingle under the first order; copies in a batch give them once."""
-    for batch in batches:
-        seen, columns = set(), ([], [], [], [])
-        for shingles in shingle_sets(_texts(batch), width):
-            if not len(shingles) or (key := _set_key(shingles)) in seen:
-                continue
+def _prefixes(batch: pa.RecordBatch, width: int, percent: int, rarity) -> Iterator[tuple[bytes, int, np.ndarray]]:
+    """Key, size and first prefix of each set in the batch; copies give it once."""
+    seen = set()
+    for shingles in shingle_sets(_texts(batch), width):
+        if len(shingles) and (key := _set_key(shingles)) not in seen:
             seen.add(key)
-            tokens = prefix(shingles, rarity.value, ORDERS[0], percent)
-            for column, values in zip(columns, (tokens, [key] * len(tokens), np.full(len(tokens), len(shingles)), np.arange(len(tokens)))):
+            yield key, len(shingles), prefix(shingles, rarity.value, ORDERS[0], percent)
+
+
+def prefix_tokens(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity) -> Iterator[pa.RecordBatch]:
+    """The prefix shingles alone, to find those that several texts have."""
+    for batch in batches:
+        if found := [tokens for *_, tokens in _prefixes(batch, width, percent, rarity)]:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["token"])
+
+
+def _has_bit(slots: np.ndarray, bits) -> np.ndarray:
+    return (bits.value[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def prefix_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity, shared) -> Iterator[pa.RecordBatch]:
+    """One row for each prefix shingle that several texts may have."""
+    for batch in batches:
+        columns = [[], [], [], []]
+        for key, size, tokens in _prefixes(batch, width, percent, rarity):
+            places = np.flatnonzero(_has_bit((tokens & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64), shared))
+            for column, values in zip(columns, (tokens[places], [key] * len(places), np.full(len(places), size), places)):
                 column.append(values)
-        if seen:
+        if columns[0]:
             tokens, keys, sizes, places = columns
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(tokens).view(np.int64)), pa.array([k for part in keys for k in part], pa.binary()),
@@ -105,16 +123,21 @@ def prefix_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int, rar
 
 
 def member_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity, members) -> Iterator[pa.RecordBatch]:
-    """Shingles, and prefixes under the further orders, of texts that take part in a comparison."""
+    """Shingles, and prefixes under the further orders, of texts that take part in a comparison.
+
+    Half of each shingle's 64 bits halves what is moved.  Two different shingles of a
+    pair agree in them with a chance of one in four billion, which can add to the common
+    shingles but never take away, so no link is lost.
+    """
     for batch in batches:
         wanted = np.array(batch.column("slot").to_pylist(), np.int64)
-        batch = batch.filter(pa.array((members.value[wanted >> 6] >> (wanted & 63).astype(np.uint64)) & np.uint64(1) == 1))
+        batch = batch.filter(pa.array(_has_bit(wanted, members)))
         rows = [s for s in shingle_sets(_texts(batch), width) if len(s)]
         for first in range(0, len(rows), 500):
             part = rows[first:first + 500]
             lists = [part, *([prefix(s, rarity.value, order, percent) for s in part] for order in ORDERS[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) for s in part], pa.binary()), *(pa.array([s.view(np.int64) for s in x], pa.list_(pa.int64())) for x in lists)],
+                [pa.array([_set_key(s) for s in part], pa.binary()), *(pa.array([s.astype(np.uint32).view(np.int32) for s in x], pa.list_(pa.int32())) for x in lists)],
                 names=["set_key", "shingles", "second", "third"])
 
 
@@ -139,13 +162,13 @@ def _rarity(rows: DataFrame) -> np.ndarray:
 
 
 def _slot(column: str) -> F.Column:
-    return F.pmod(F.xxhash64(column), F.lit(1 << MEMBER_BITS))
+    return F.pmod(F.xxhash64(column), F.lit(1 << SLOT_BITS))
 
 
-def _member_bits(slots: DataFrame) -> np.ndarray:
-    """A table of MEMBER_BITS bits with those of the given slots set."""
+def _bit_table(slots: DataFrame) -> np.ndarray:
+    """A table of 2**SLOT_BITS bits with those of the given slots set."""
     words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
-    return _collected(words, 1 << (MEMBER_BITS - 6), np.uint64)
+    return _collected(words, 1 << (SLOT_BITS - 6), np.uint64)
 
 
 def _enough(common: str, percent: int) -> F.Column:
@@ -188,7 +211,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     signed = rows.where("bins is null").select("doc_id", "n_shingles", "set_key")
     classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
 
-    tokens = texts.select("text").mapInArrow(partial(prefix_rows, width=width, percent=percent, rarity=rarity), "token long, set_key binary, size int, place int") \
+    several = texts.select("text").mapInArrow(partial(prefix_tokens, width=width, percent=percent, rarity=rarity), "token long").groupBy("token").count().where("count > 1")
+    shared = spark.sparkContext.broadcast(_bit_table(several.select(F.expr(f"token & {(1 << SLOT_BITS) - 1}L").alias("slot"))))
+    tokens = texts.select("text").mapInArrow(partial(prefix_rows, width=width, percent=percent, rarity=rarity, shared=shared), "token long, set_key binary, size int, place int") \
         .groupBy("token", "set_key").agg(F.first("size").alias("size"), F.first("place").alias("place"))
     tokens = staged(tokens, "prefixes")
     pivots = tokens.groupBy("token").agg(F.min(F.struct("place", "size", "set_key")).alias("b"), F.count("*").alias("n")).where("n > 1").select("token", "b")
@@ -204,12 +229,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         """Links among the pairs; only their texts are read in full again."""
         members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         slots = classes.join(members, "set_key", "left_semi").select(_slot("first_id").alias("slot"))
-        bits = spark.sparkContext.broadcast(_member_bits(slots))
+        bits = spark.sparkContext.broadcast(_bit_table(slots))
         sets = texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(
             partial(member_sets, width=width, percent=percent, rarity=rarity, members=bits),
-            "set_key binary, shingles array<long>, second array<long>, third array<long>")
-        sets = staged(sets.join(members, "set_key", "left_semi").dropDuplicates(["set_key"]), "member_sets")
-        return staged(_links(pairs, sets), "pair_links")
+            "set_key binary, shingles array<int>, second array<int>, third array<int>")
+        return staged(_links(pairs, staged(sets, "member_sets")), "pair_links")
 
     pivot_links = compared(first)
     groups = connected_components(pivot_links)
