@@ -142,9 +142,10 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], capacity: int, number: int, last: bool) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     table = table.sort_by([("size", "descending"), ("item_id", "ascending")])
     bins = best_fit(table["size"].to_pylist(), capacity)
     sizes = table["size"].to_numpy()

@@ -5,9 +5,9 @@ the longest common prefixes, and these prefixes are the text's repeated passages
 The rules limit the share of words that repeated passages cover, each word counted
 once, and the length of the longest one.
 
-Many texts are sorted together.  The sort starts from windows of a few words and
-doubles the compared length, going on only with suffixes that still tie.  Unique
-text therefore costs one pass, and a text of one repeated line a few more.
+Many texts are sorted together.  The sort doubles the compared length in each pass
+and goes on only with suffixes that still tie, so unique text costs few passes and a
+text of one repeated line some more.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwatch.llm.words import Words, find_words, mix, slices, window_codes
+from shelfwatch.llm.words import Words, find_words, mix, slices
 
 #: Shortest repeated passage, in words.
 WINDOW = 5
@@ -42,57 +42,41 @@ def repeated_suffixes(codes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarra
     prefix, of WINDOW words or more, that it shares with another suffix of its text.
     """
     n = len(codes)
-    if n < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = text_of[:n - WINDOW + 1] == text_of[WINDOW - 1:]
-    windows = mix(window_codes(codes, WINDOW) + mix(text_of[:n - WINDOW + 1].astype(np.uint64), 1), 2)
-    starts = np.flatnonzero(inside)
-    starts = starts[np.argsort(windows[starts])]
-    new = np.concatenate(([True], windows[starts][1:] != windows[starts][:-1])) if len(starts) else np.zeros(0, bool)
-
-    def tied(new: np.ndarray) -> np.ndarray:
-        return ~(new & np.concatenate((new[1:], [True])))
-
-    # A rank is the place of the first suffix that ties; suffixes without a rank are unique.
-    keep = tied(new) if len(new) else new
-    order, new = starts[keep], new[keep]
-    levels, width = [], WINDOW
-    rank = np.full(n + 1, -1, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    levels.append(rank)
-    active = np.arange(len(order))
+    # With its text mixed in, a word never equals one of another text.
+    keys = mix(codes + mix(text_of.astype(np.uint64), 1), 2)
+    order = np.argsort(keys)
+    new = np.ones(n, bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    rank = np.full(n + 1, -1, np.int64)  # place of the first suffix with the same beginning
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    levels, width = [rank], 1
+    active = np.flatnonzero(~(new & np.append(new[1:], True)))
     while len(active):
         at = order[active]
-        after = np.minimum(at + width, n)
-        follow = np.where(rank[after] >= 0, rank[after], len(order) + after)
-        by = np.lexsort((follow, rank[at]))
-        order[active] = at[by]
-        first, follow = rank[at][by], follow[by]
-        new = np.concatenate(([True], (first[1:] != first[:-1]) | (follow[1:] != follow[:-1])))
+        pairs = rank[at] * (n + 1) + rank[np.minimum(at + width, n)] + 1
+        by = np.argsort(pairs)
+        order[active], pairs = at[by], pairs[by]
+        new = np.ones(len(active), bool)
+        new[1:] = pairs[1:] != pairs[:-1]
         rank = rank.copy()
         rank[order[active]] = np.maximum.accumulate(np.where(new, active, 0))
-        still = tied(new)
-        unique = order[active[~still]]
-        levels.append(np.where(np.isin(np.arange(n + 1), unique), -1, rank) if len(unique) else rank)
-        active = active[still]
+        levels.append(rank)
+        active = active[~(new & np.append(new[1:], True))]
         width *= 2
 
-    # Common prefixes of neighbours, by the compared lengths from the greatest down, then word by word.
-    a, b = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(len(a), np.int64)
+    # Common prefixes of neighbours, put together from the compared lengths, the greatest first.
+    shared = levels[min(2, len(levels) - 1)][order]
+    places = np.flatnonzero(shared[1:] == shared[:-1])
+    a, b, common = order[places], order[places + 1], np.zeros(len(places), np.int64)
     for level in range(len(levels) - 1, -1, -1):
         ranks = levels[level]
-        equal = (ranks[a] >= 0) & (ranks[a] == ranks[b])
-        step = np.where(equal, WINDOW << level, 0)
-        a, b, common = a + step, b + step, common + step
-    going = common > 0
-    for _ in range(WINDOW - 1):
-        x, y = np.minimum(a, n - 1), np.minimum(b, n - 1)
-        going &= (a < n) & (b < n) & (codes[x] == codes[y]) & (text_of[x] == text_of[y]) & (text_of[x] == text_of[order[:-1]])
-        a, b, common = a + going, b + going, common + going
-    longest = np.maximum(np.concatenate((common, [0])), np.concatenate(([0], common))) if len(order) else common
-    by = np.argsort(order)
-    return order[by], longest[by]
+        step = np.where((ranks[a] == ranks[b]) & (ranks[a] >= 0), 1 << level, 0)
+        a, b, common = np.minimum(a + step, n), np.minimum(b + step, n), common + step
+    longest = np.zeros(n + 1, np.int64)
+    np.maximum.at(longest, order[places], common)
+    np.maximum.at(longest, order[places + 1], common)
+    starts = np.flatnonzero(longest >= WINDOW)
+    return starts, longest[starts]
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
