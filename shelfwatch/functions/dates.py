@@ -10,8 +10,9 @@ UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400, "w": 604800}
 # Hours added to the capture time before a relative label is subtracted.
 RELATIVE_OFFSET_HOURS = 6
 DATE_FORMAT = "d MMMM yyyy"
+# A label that reaches back further points before the calendar's first year.
 MAX_RELATIVE_SECONDS = 100_000_000_000
-_RELATIVE = r"(?U)^\s*([0-9]{1,9})\s+([smhdw])\s*$"
+_RELATIVE = r"(?U)^\s*([0-9]+)\s+([smhdw])\s*$"
 
 
 def resolve_post_date(label: Column, captured_at: Column, offset_hours: int = RELATIVE_OFFSET_HOURS) -> Column:
@@ -30,10 +31,9 @@ def resolve_post_date(label: Column, captured_at: Column, offset_hours: int = RE
     amount = F.regexp_extract(rest, _RELATIVE, 1)
     unit = F.regexp_extract(rest, _RELATIVE, 2)
     factor = F.coalesce(*[F.when(unit == k, F.lit(v)) for k, v in UNIT_SECONDS.items()])
-    seconds = amount.try_cast("bigint") * factor
+    seconds = F.try_multiply(amount.try_cast("bigint"), factor)
     shifted = (captured_at + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
                - F.make_dt_interval(secs=seconds.try_cast("decimal(18,6)")))
-    # Labels reaching back more than about 3,000 years give null instead of an overflow.
     relative = F.when((amount != "") & (seconds < MAX_RELATIVE_SECONDS), F.to_date(shifted))
     full = F.try_to_date(rest, DATE_FORMAT)
     yearless = F.try_to_date(F.concat(rest, F.lit(" "), F.year(captured_at).cast("string")), DATE_FORMAT)

@@ -320,6 +320,10 @@ def _attributes(text: str) -> dict:
     return ad
 
 
+# An attribute value without quotes that runs to the end of its tag, slash included.
+_OPEN_VALUE = re.compile(r"""=\s*[^\s"'][^\s]*/\Z""")
+
+
 def _regex_tokenize(doc: str, builder: _Builder) -> None:
     """Feed a builder by scanning the document with compiled regular expressions.
 
@@ -342,7 +346,7 @@ def _regex_tokenize(doc: str, builder: _Builder) -> None:
         elif start_name is not None:
             tag = start_name.lower()
             builder.start(tag, rest)
-            if rest.endswith("/"):
+            if rest.endswith("/") and not _OPEN_VALUE.search(rest):
                 builder.end(tag)
             elif tag in _RAW_TEXT:
                 stop = _RAW_TEXT[tag].search(doc, pos)

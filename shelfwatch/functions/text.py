@@ -49,7 +49,7 @@ def strip_ws(c: Column) -> Column:
 
 
 def _money(text: Column) -> Column:
-    ok = text.rlike(r"^[0-9]+(\.[0-9]+)?$")
+    ok = text.rlike(r"^[0-9]+(\.[0-9]+)?\z")
     return F.when(ok, text.try_cast("decimal(12,2)"))
 
 

@@ -54,9 +54,19 @@ def _stamps(prev: DataFrame, pres: DataFrame, keys: list[str]) -> tuple[DataFram
     return start, end
 
 
+# Repetitions of one row that are made at a time.
+REPEAT_BLOCK = 10_000
+
+
 def _expand(df: DataFrame, mult: Column) -> DataFrame:
-    """Repeat each row ``mult`` times (1 for deduplicated layouts)."""
-    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), mult.cast("int")))).drop("_rep")
+    """Repeat each row ``mult`` times (1 for deduplicated layouts).
+
+    The count is split into blocks first, so no row holds all its repetitions at once.
+    """
+    blocks = F.sequence(F.lit(0).cast("bigint"), mult - 1, F.lit(REPEAT_BLOCK).cast("bigint"))
+    return (df.withColumn("_rest", mult).withColumn("_from", F.explode(blocks))
+            .withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.lit(REPEAT_BLOCK), F.col("_rest") - F.col("_from")))))
+            .drop("_rest", "_from", "_rep"))
 
 
 def _pair_rule(prev: DataFrame, pres: DataFrame, keys: list[str], match: list[str], value: str,
@@ -74,7 +84,11 @@ def _pair_rule(prev: DataFrame, pres: DataFrame, keys: list[str], match: list[st
         fmt(F.col("_prev_value")).alias("attr_prev"),
         fmt(F.col(value)).alias("attr_now"),
         "brand", F.col("report_time").alias("report_time_to"),
-        F.when(F.col("_dedupe"), F.lit(1)).otherwise(F.col("_n_prev") * F.col("_n_pres")).alias("_mult"))
+        (F.col("_n_prev") * F.col("_n_pres")).alias("_mult"), "_dedupe")
+    if "list_price" in match:
+        # The price is no output column, so pairs at several prices can give the same row.
+        out = out.groupBy(*[c for c in out.columns if c != "_mult"]).agg(F.sum("_mult").alias("_mult"))
+    out = out.withColumn("_mult", F.when(F.col("_dedupe"), F.lit(1).cast("bigint")).otherwise(F.col("_mult"))).drop("_dedupe")
     return _expand(out, F.col("_mult")).drop("_mult")
 
 
@@ -100,7 +114,7 @@ def _anti_rule(side: DataFrame, other: DataFrame, keys: list[str], label: str,
         F.lit(label).alias("attr_changed"), F.lit("-").alias("attr_prev"), F.lit("-").alias("attr_now"),
         "brand", (F.col("report_time") if time_col is None else F.lit(None).cast("timestamp_ntz"))
         .alias("report_time_to"),
-        F.when(F.col("_dedupe"), F.lit(1)).otherwise(F.col("_n")).alias("_mult"))
+        F.when(F.col("_dedupe"), F.lit(1).cast("bigint")).otherwise(F.col("_n")).alias("_mult"))
     return _expand(out, F.col("_mult")).drop("_mult")
 
 

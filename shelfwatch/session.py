@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables a job writes for itself.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``), which a
-    cluster points at shared storage.  Only when the session names none, as in
-    a local run, a fresh local folder is made and set as checkpoint folder.
+    cluster points at shared storage.  A local session that names none gets a
+    fresh local folder; on a cluster that is an error, since the executors would
+    not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

@@ -68,9 +68,8 @@ def sink_change_report(changes: DataFrame, pivot: DataFrame, summary: DataFrame,
     replace_table(pivot, f"{path}/summary", ["retailer"])
     replace_table(summary, f"{path}/change_summary", ["retailer"])
     if text_export:
-        replace_table(changes.select(*schemas.CHANGE_COLUMNS).coalesce(1), f"{path}/detail_csv", None, "csv",
-                      header="true")
-        replace_table(pivot.coalesce(1), f"{path}/summary_csv", None, "csv", header="true")
+        replace_table(changes.select(*schemas.CHANGE_COLUMNS), f"{path}/detail_csv", ["retailer"], "csv", header="true")
+        replace_table(pivot, f"{path}/summary_csv", ["retailer"], "csv", header="true")
 
 
 def read_change_detail(spark: SparkSession, path: str) -> DataFrame:
@@ -79,9 +78,8 @@ def read_change_detail(spark: SparkSession, path: str) -> DataFrame:
 
 def sink_outbox(messages: DataFrame, path: str, run_id: str) -> None:
     """Write a run's messages under ``run_id``; writing the same run again replaces them."""
-    rows = messages.select(F.lit(run_id).alias("run_id"), "kind", "topic", "subject",
-                           F.col("item_count").cast("bigint"), "body_html")
-    replace_partitions(rows, path, ["run_id"])
+    # The run's folder is replaced as a whole, so a rerun without messages clears it.
+    replace_table(messages.select("kind", "topic", "subject", F.col("item_count").cast("bigint"), "body_html"), f"{path}/run_id={run_id}")
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str) -> DataFrame:

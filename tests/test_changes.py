@@ -176,3 +176,20 @@ def test_chosen_capture_rule(spark):
     pages = spark.createDataFrame(rows, "capture_id bigint, retailer string, snapshot_date date, keyword string, "
                                         "pg_no int, captured_at timestamp_ntz, html string")
     assert [r.capture_id for r in captures.chosen_captures(pages).collect()] == [3]
+
+
+def test_one_resized_product_at_two_prices_gives_one_row(spark):
+    from decimal import Decimal
+
+    def side(size, when):
+        return [("m", "soap", "Bar", size, Decimal(p), Decimal(p), None, when, True) for p in (100, 120)]
+
+    schema = ("retailer string, keyword string, basepack string, grammage string, list_price decimal(12,2), "
+              "offer_price decimal(12,2), brand string, report_time timestamp_ntz, _dedupe boolean")
+    import datetime as dt
+    prev = spark.createDataFrame(side("100g", dt.datetime(2026, 1, 5)), schema)
+    pres = spark.createDataFrame(side("90g", dt.datetime(2026, 1, 12)), schema)
+    rows = changes.pack_size_changes(prev, pres, ["retailer"]).collect()
+    assert [(r.attr_prev, r.attr_now) for r in rows] == [("100g", "90g")]
+    many = changes._expand(spark.createDataFrame([(25_001,)], "n bigint"), changes.F.col("n"))
+    assert many.count() == 25_001

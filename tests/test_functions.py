@@ -154,3 +154,17 @@ def test_post_text_and_links(spark):
     links = spark.createDataFrame([("https://s.example/p/1?x=1&y=2",), ("https://s.example/p/2",)], "h string")
     assert [r[0] for r in links.select(text.canonical_link(F.col("h"))).collect()] == \
         ["https://s.example/p/1", "https://s.example/p/2"]
+
+
+def test_edges_of_labels_prices_and_attributes(spark):
+    import datetime as dt
+
+    from shelfwatch.functions import dates, text
+    from shelfwatch.functions.html import extract
+    from shelfwatch.operators.extract import SOCIAL_SPECS
+
+    row = spark.sql("select '1000000000 s' as label, timestamp_ntz'2026-09-01 00:00:00' as at, '120\\n' as price")
+    got = row.select(dates.resolve_post_date(row["label"], row["at"]), text._money(row["price"])).first()
+    assert tuple(got) == ((dt.datetime(2026, 9, 1, 6) - dt.timedelta(seconds=1_000_000_000)).date(), None)
+    page = "<div role=article><strong>Acme</strong><a class=when href=http://x/>5 h</a></div>"
+    assert extract(page, SOCIAL_SPECS) == extract(page, SOCIAL_SPECS, "stdlib")

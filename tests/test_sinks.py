@@ -41,7 +41,9 @@ def test_report_is_replaced_whole(spark, tmp_path):
     detail = sinks.read_change_detail(spark, path)
     assert [r.retailer for r in detail.collect()] == ["b"]
     csv = spark.read.option("header", "true").csv(f"{path}/detail_csv")
-    assert csv.count() == 1 and csv.columns == schemas.CHANGE_COLUMNS
+    assert csv.count() == 1 and sorted(csv.columns) == sorted(schemas.CHANGE_COLUMNS)
+    stored = [str(x) if x is not None else None for x in detail.first()]
+    assert [r for r in csv.select(*schemas.CHANGE_COLUMNS).first()][:3] == stored[:3]
 
 
 def test_outbox_rerun_replaces_its_run_only(spark, tmp_path):
@@ -54,6 +56,9 @@ def test_outbox_rerun_replaces_its_run_only(spark, tmp_path):
     assert sinks.read_outbox(spark, path, "r1").count() == 1
     again = sinks.read_outbox(spark, path, "r2").collect()
     assert len(again) == 1 and again[0].item_count == 4
+    sinks.sink_outbox(msg.limit(0), path, "r2")
+    assert sinks.read_outbox(spark, path, "r2").count() == 0
+    assert sinks.read_outbox(spark, path, "r1").count() == 1
 
 
 def test_history_versions_keep_the_previous_one(spark, tmp_path):
