@@ -11,6 +11,10 @@ under several different orders:
 2. The same rarity with ties broken differently.
 3. An order that ignores rarity.
 
+Before a pair's texts are read again, counts of both sets' shingles in a few hashed
+bins must allow enough common shingles.  Where one set has more in a bin than the
+other, the surplus can't be common.
+
 Rarity comes from a table of counts of fixed size over hashed shingles.  It shapes
 the orders only, so shared counters can cost time but no link.
 
@@ -40,8 +44,10 @@ RARITY_BITS = 20
 #: take part in a comparison.  What they let through wrongly is sorted out by the joins.
 SLOT_BITS = 24
 ORDERS = (1, 2, 3)
+#: Bins of a set's sketch, one byte each.
+SKETCH_BITS = 7
 
-SIGNATURE = "doc_id {id}, n_shingles long, set_key binary, bins array<int>, counts array<int>"
+SIGNATURE = "doc_id {id}, n_shingles long, set_key binary, sketch binary, bins array<int>, counts array<int>"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -57,21 +63,28 @@ def _bins(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Shingles in each hashed bin; larger counts stay at 255, which can only hide a surplus."""
+    bins = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=1 << SKETCH_BITS), 255).astype(np.uint8).tobytes()
+
+
 def signatures(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Each text's set size and key, then the partition's shingle counts."""
+    """Each text's set size, key and sketch, then the partition's shingle counts."""
     counts = np.zeros(1 << RARITY_BITS, np.int32)
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, sketches = [], [], []
         for shingles in shingle_sets(_texts(batch), width):
             sizes.append(len(shingles))
             keys.append(_set_key(shingles) if len(shingles) else None)
+            sketches.append(_sketch(shingles) if len(shingles) else None)
             np.add.at(counts, _bins(shingles), 1)
         none = pa.nulls(len(sizes), schema.field("bins").type)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), none, none], schema=schema)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()), none, none], schema=schema)
     for part in np.array_split(np.flatnonzero(counts), 16):
         if len(part):
             arrays = [pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (part, counts[part])]
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, schema.field("doc_id").type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *arrays], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, schema.field("doc_id").type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), *arrays], schema=schema)
 
 
 def prefix(shingles: np.ndarray, rarity: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -141,6 +154,15 @@ def member_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, rar
                 names=["set_key", "shingles", "second", "third"])
 
 
+def sketched_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches allow as many common shingles as the pair needs."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 1 << SKETCH_BITS).astype(np.int16) for c in ("sketch_a", "sketch_b"))
+        size_a, size_b, need = (batch.column(c).to_numpy() for c in ("size_a", "size_b", "need"))
+        possible = np.minimum(size_a - np.maximum(a - b, 0).sum(1), size_b - np.maximum(b - a, 0).sum(1))
+        yield batch.filter(pa.array(possible >= need)).select(["a", "b", "need"])
+
+
 def _pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays([pa.array([column.to_numpy().tobytes()], pa.binary()) for column in batch.columns], names=["places", "values"])
@@ -209,15 +231,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     rows = staged(texts.mapInArrow(partial(signatures, width=width, schema=to_arrow_schema(schema)), schema), "signatures")
     rarity = spark.sparkContext.broadcast(_rarity(rows))
     signed = rows.where("bins is null").select("doc_id", "n_shingles", "set_key")
-    classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    classes = staged(rows.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "classes")
 
     several = texts.select("text").mapInArrow(partial(prefix_tokens, width=width, percent=percent, rarity=rarity), "token long").groupBy("token").count().where("count > 1")
     shared = spark.sparkContext.broadcast(_bit_table(several.select(F.expr(f"token & {(1 << SLOT_BITS) - 1}L").alias("slot"))))
     tokens = texts.select("text").mapInArrow(partial(prefix_rows, width=width, percent=percent, rarity=rarity, shared=shared), "token long, set_key binary, size int, place int") \
         .groupBy("token", "set_key").agg(F.first("size").alias("size"), F.first("place").alias("place"))
     tokens = staged(tokens, "prefixes")
-    pivots = tokens.groupBy("token").agg(F.min(F.struct("place", "size", "set_key")).alias("b"), F.count("*").alias("n")).where("n > 1").select("token", "b")
-    meetings = staged(tokens.alias("a").join(pivots, "token").select("token", F.struct("a.place", "a.size", "a.set_key").alias("a"), "b"), "meetings")
+    pivots = tokens.groupBy("token").agg(F.min(F.struct("place", "size", "set_key")).alias("b"), F.count("*").alias("n")).where("n > 1")
+    meetings = staged(tokens.alias("a").join(pivots, "token").select("token", F.struct("a.place", "a.size", "a.set_key").alias("a"), "b", "n"), "meetings")
 
     # Sizes and places bound the common shingles: those before the first common one don't count.
     possible = _enough("least(a.size - a.place, b.size - b.place)", percent) & _enough("least(a.size, b.size)", percent)
@@ -226,18 +249,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     first = staged(meetings.where(F.col("a.set_key") != F.col("b.set_key")).where(possible).select(*pair).distinct(), "pivot_pairs")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """Links among the pairs; only their texts are read in full again."""
+        """Links among the pairs; only texts of pairs with fitting sketches are read in full again."""
+        for side in "ab":
+            pairs = pairs.join(classes.select(F.col("set_key").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        pairs = staged(pairs.mapInArrow(sketched_pairs, "a binary, b binary, need int"), "sketched_pairs")
         members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
         slots = classes.join(members, "set_key", "left_semi").select(_slot("first_id").alias("slot"))
         bits = spark.sparkContext.broadcast(_bit_table(slots))
         sets = texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(
             partial(member_sets, width=width, percent=percent, rarity=rarity, members=bits),
             "set_key binary, shingles array<int>, second array<int>, third array<int>")
-        return staged(_links(pairs, staged(sets, "member_sets")), "pair_links")
+        return staged(_links(pairs, staged(sets.dropDuplicates(["set_key"]), "member_sets")), "pair_links")
 
     pivot_links = compared(first)
     groups = connected_components(pivot_links)
-    grouped = meetings.select("token", "a", F.col("a.set_key").alias("node")).join(groups, "node", "left") \
+    # Where only two sets meet, one is the pivot and the pair is done.
+    grouped = meetings.where("n > 2").select("token", "a", F.col("a.set_key").alias("node")).join(groups, "node", "left") \
         .select("token", "a", F.coalesce("component", "node").alias("part"))
     open_tokens = grouped.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("token")
     grouped = staged(grouped.join(open_tokens, "token", "left_semi"), "open_meetings")
