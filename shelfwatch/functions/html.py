@@ -308,6 +308,16 @@ _ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 _RAW_TEXT = {name: re.compile(r"</%s(?=[\s/>])" % name, re.I) for name in ("script", "style")}
 
 
+def _decoded(text: str) -> str:
+    """``text`` with its character references decoded."""
+    if "&" not in text:
+        return text
+    try:
+        return unescape(text)
+    except ValueError:  # a numeric reference of thousands of digits is no character and stays as written
+        return text
+
+
 def _attributes(text: str) -> dict:
     ad = {}
     for m in _ATTR.finditer(text):
@@ -316,7 +326,7 @@ def _attributes(text: str) -> dict:
         if value is None:
             ad[m.group(1).lower()] = ""
         else:
-            ad[m.group(1).lower()] = unescape(value) if "&" in value else value
+            ad[m.group(1).lower()] = _decoded(value)
     return ad
 
 
@@ -337,8 +347,7 @@ def _regex_tokenize(doc: str, builder: _Builder) -> None:
         if start < skip_to:
             continue
         if start > pos and captures:
-            text = doc[pos:start]
-            builder.data(unescape(text) if "&" in text else text)
+            builder.data(_decoded(doc[pos:start]))
         pos = m.end()
         end_name, start_name, rest = m.group(1, 2, 3)
         if end_name is not None:
@@ -355,8 +364,7 @@ def _regex_tokenize(doc: str, builder: _Builder) -> None:
                     builder.data(doc[pos:raw_end])
                 pos = skip_to = raw_end
     if pos < len(doc) and captures:
-        text = doc[pos:]
-        builder.data(unescape(text) if "&" in text else text)
+        builder.data(_decoded(doc[pos:]))
 
 
 def extract(html: str, specs: tuple, tokenizer: str = "regex") -> list:
@@ -365,18 +373,15 @@ def extract(html: str, specs: tuple, tokenizer: str = "regex") -> list:
     Returns ``(spec_index, card_idx, values)`` triples; ``card_idx`` counts from 1
     per spec.  ``tokenizer`` is "regex" (fast) or "stdlib" (the standard
     library's event parser); both give the same records on well-formed pages.
-    Malformed input never raises: what was parsed is returned.
+    Malformed markup is no error: unclosed elements end with the document.
     """
     builder = _Builder(specs)
-    try:
-        if tokenizer == "stdlib":
-            parser = _StdlibTokenizer(builder)
-            parser.feed(html)
-            parser.close()
-        else:
-            _regex_tokenize(html, builder)
-    except Exception:  # a broken document yields the records read so far
-        pass
+    if tokenizer == "stdlib":
+        parser = _StdlibTokenizer(builder)
+        parser.feed(html)
+        parser.close()
+    else:
+        _regex_tokenize(html, builder)
     records = builder.finish()
     return [(r.spec_idx, r.card_idx, r.values) for r in records]
 
@@ -393,24 +398,27 @@ def output_fields(specs: tuple) -> list:
 
 def extract_arrow_batches(batches: Iterable[pa.RecordBatch], specs: tuple, keep: list,
                           html_col: str = "html", chunk_rows: int = 256,
-                          headers: bool = False) -> Iterator[pa.RecordBatch]:
+                          headers: bool = False, by: str | None = None) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: one output row per record of every document.
 
     ``keep`` columns of the input row are repeated on each of its records; the
     output adds ``record`` (spec name), ``card_idx`` and one string column per
     field.  With ``headers`` every non-empty document also gets one row with a
     null ``record`` and ``card_idx`` 0, so callers can reason about documents
-    without reading them again.  Input batches are processed in slices of
+    without reading them again.  ``by`` is a column that names each document's
+    one spec; without it every document is searched for all of them.  Input batches are processed in slices of
     ``chunk_rows`` documents so memory stays bounded by the slice, not the batch.
     """
     names = output_fields(specs)
     slot = {n: i for i, n in enumerate(names)}
     spec_slots = [[slot[f.name] for f in spec.fields] for spec in specs]
     spec_names = [spec.name for spec in specs]
+    single = {spec.name: (i, (spec,)) for i, spec in enumerate(specs)}
     for batch in batches:
         for start in range(0, batch.num_rows, chunk_rows):
             part = batch.slice(start, chunk_rows)
             docs = part.column(part.schema.get_field_index(html_col)).to_pylist()
+            chosen = [single.get(name, (0, ())) for name in part.column(by).to_pylist()] if by else [(0, specs)] * len(docs)
             src, kinds, cards = [], [], []
             cols = [[] for _ in names]
             for i, doc in enumerate(docs):
@@ -422,7 +430,9 @@ def extract_arrow_batches(batches: Iterable[pa.RecordBatch], specs: tuple, keep:
                     cards.append(0)
                     for c in cols:
                         c.append(None)
-                for spec_idx, card_idx, values in extract(doc, specs):
+                first, own = chosen[i]
+                for spec_idx, card_idx, values in extract(doc, own):
+                    spec_idx += first
                     src.append(i)
                     kinds.append(spec_names[spec_idx])
                     cards.append(card_idx)

@@ -35,13 +35,9 @@ def chosen_captures(shop_pages: DataFrame) -> DataFrame:
     return latest.select(F.col("_latest.capture_id").alias("capture_id"))
 
 
-def on_chosen(records: DataFrame, shop_pages: DataFrame) -> DataFrame:
-    return records.join(chosen_captures(shop_pages), "capture_id", "left_semi")
-
-
 def chosen_from_headers(parsed: DataFrame) -> DataFrame:
     """Records of the chosen captures, from parse output carrying one header row per
-    non-empty capture (``extract.shop_records_with_headers``).
+    non-empty capture (``extract.shop_records``).
 
     The choice is the same aggregation as ``chosen_captures`` but over the header
     rows, so the pages are not read a second time to test for empty html.

@@ -1,11 +1,10 @@
 """Record extraction from captured pages.
 
 ``extract_records`` is the one distributed parsing job: a narrow
-``mapInArrow`` over the capture scan, so parsing runs where the data is read
-and HTML crosses no shuffle (only a scan with fewer splits than cores is spread
-first, see ``sources.tables.spread``).  One pass finds the records of all three
-shop layouts at once; each record is then kept only when it matches its
-retailer's layout, which needs no join before the parse.  The layout-specific
+``mapInArrow``.  Shop pages are joined to their storefront first, so only pages of
+the wanted layouts are parsed, each by its own layout's rules.  Pages are then dealt
+evenly over tasks: parsing costs far more than moving a page, and long pages or a
+few large file splits would otherwise keep single tasks busy.  The layout-specific
 extractors are projections on top of it.
 """
 
@@ -100,36 +99,33 @@ def nonempty_html() -> F.Column:
     return F.col("html").isNotNull() & (F.col("html") != "")
 
 
-def extract_records(captures: DataFrame, specs: tuple, keep: list[str], headers: bool = False) -> DataFrame:
+def extract_records(captures: DataFrame, specs: tuple, keep: list[str], headers: bool = False,
+                    by: str | None = None) -> DataFrame:
     """One row per record of every non-empty capture, in document order.
 
     Output: the ``keep`` columns, ``record`` (the spec's name), ``card_idx`` (from 1
     per spec and capture) and one string column per field; a missing field is
     null and never loses the row.  ``headers`` adds one row per non-empty capture
-    with a null ``record`` and ``card_idx`` 0.
+    with a null ``record`` and ``card_idx`` 0.  ``by`` is a kept column that names each
+    capture's one spec.
     """
-    source = captures.where(nonempty_html()).select(*keep, "html")
+    source = captures.where(nonempty_html()).select(*keep, "html").hint("rebalance")
     schema = T.StructType(
         [f for f in source.schema.fields if f.name in keep]
         + [T.StructField("record", T.StringType()), T.StructField("card_idx", T.IntegerType())]
         + [T.StructField(n, T.StringType()) for n in output_fields(specs)])
-    return source.mapInArrow(partial(extract_arrow_batches, specs=specs, keep=list(keep), headers=headers), schema)
+    return source.mapInArrow(partial(extract_arrow_batches, specs=specs, keep=list(keep), headers=headers, by=by), schema)
 
 
-def shop_records(shop_pages: DataFrame, storefronts: DataFrame) -> DataFrame:
-    """Records of every shop capture under its retailer's layout (unknown retailers dropped)."""
-    records = extract_records(shop_pages, SHOP_SPECS, SHOP_KEYS)
-    layouts = storefronts.select("retailer", "layout")
-    return records.join(layouts, "retailer", "inner").where(F.col("record") == F.col("layout"))
+def shop_records(shop_pages: DataFrame, storefronts: DataFrame, layouts: tuple[str, ...] = profiles.LAYOUTS,
+                 headers: bool = False) -> DataFrame:
+    """Records of the shop captures of ``layouts``, each under its retailer's layout.
 
-
-def shop_records_with_headers(shop_pages: DataFrame, storefronts: DataFrame) -> DataFrame:
-    """``shop_records`` plus one header row (null ``record``, ``card_idx`` 0) per non-empty
-    capture of a known retailer."""
-    records = extract_records(shop_pages, SHOP_SPECS, SHOP_KEYS, headers=True)
-    layouts = storefronts.select("retailer", "layout")
-    return records.join(layouts, "retailer", "inner") \
-        .where(F.col("record").isNull() | (F.col("record") == F.col("layout")))
+    Captures of unknown retailers are dropped.  ``headers`` adds a header row (null
+    ``record``, ``card_idx`` 0) per non-empty capture.
+    """
+    fronts = storefronts.where(F.col("layout").isin(*layouts)).select("retailer", "layout")
+    return extract_records(shop_pages.join(fronts, "retailer"), SHOP_SPECS, [*SHOP_KEYS, "layout"], headers, by="layout")
 
 
 def records_with_fields(records: DataFrame) -> DataFrame:

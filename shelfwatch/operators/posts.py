@@ -35,7 +35,8 @@ def with_resolved_dates(posts: DataFrame) -> DataFrame:
     return posts.withColumn("post_date_refined", resolve_post_date(F.col("post_date"), F.col("captured_at")))
 
 
-def _key_condition(left: DataFrame, right: DataFrame):
+def same_post(left: DataFrame, right: DataFrame):
+    """Whether rows of both sides are the same post."""
     return ((left["post_text"] == right["post_text"]) & (left["page_url"] == right["page_url"])
             & left["post_date_refined"].eqNullSafe(right["post_date_refined"]))
 
@@ -47,7 +48,7 @@ def unseen_posts(batch: DataFrame, history: DataFrame) -> DataFrame:
     repeated history rows never reach the shuffle twice.
     """
     keys = history.select(*POST_KEY).distinct()
-    return batch.join(keys, _key_condition(batch, keys), "left_anti").select(
+    return batch.join(keys, same_post(batch, keys), "left_anti").select(
         "capture_id", "card_idx", "post_text", "post_date", "post_date_refined", "post_url", "page", "page_url",
         "report_time")
 
@@ -76,7 +77,12 @@ def post_headlines(history: DataFrame, width: int = 65) -> DataFrame:
 
 
 def post_digest(unseen: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One digest per page with unseen posts: cover, count, page name, headlines and an
+    """One digest per page with unseen posts in its latest poll."""
+    return poll_digests(unseen, profiles).drop("capture_id")
+
+
+def poll_digests(unseen: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One digest per poll with unseen posts: cover, count, page name, headlines and an
     HTML list of linked headlines with their raw date labels.
 
     The collected list holds the unseen posts of one poll, so it is bounded by the
@@ -98,7 +104,7 @@ def post_digest(unseen: DataFrame, profiles: DataFrame) -> DataFrame:
     body = F.concat(cover, F.lit("<p>"), F.col("item_count").cast("string"), F.lit(" new post(s) on "),
                     text.html_escape(F.coalesce("page", F.lit(""))), F.lit("</p><ul>"),
                     F.array_join(F.transform("_items", lambda i: i["line"]), ""), F.lit("</ul>"))
-    return out.select("page_url", "page", "cover_url", F.col("item_count").cast("bigint").alias("item_count"),
+    return out.select("capture_id", "page_url", "page", "cover_url", F.col("item_count").cast("bigint").alias("item_count"),
                       F.transform("_items", lambda i: i["headline"]).alias("headlines"), body.alias("body_html"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import profiles
 from shelfwatch.functions import text
+from shelfwatch.session import work_dir
 
 
 def _own() -> F.Column:
@@ -55,13 +56,16 @@ def number_rows(df: DataFrame, group: str, order: list, name: str = "row_no") ->
     The rows are range-partitioned and sorted on (group, order), so a group may
     span several partitions and each partition holds a contiguous run of it.
     Within a partition a row's place follows from its monotonically increasing
-    id; a group's offset in a partition is the count of its rows in earlier
+    id, which is written out with the row so that both uses below read the same
+    one; a group's offset in a partition is the count of its rows in earlier
     partitions, taken from a table of one row per (partition, group).
     """
     keys = [F.col(group).asc_nulls_first()] + order
     parts = df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) \
         .withColumn("_id", F.monotonically_increasing_id())
+    work_dir(df.sparkSession)  # makes sure that there is a checkpoint folder
+    ordered = ordered.checkpoint()
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_id"), 33))
     runs = ordered.groupBy("_part", group).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

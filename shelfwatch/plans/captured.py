@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch import profiles
 from shelfwatch.operators import captures, changes, extract, insights
 from shelfwatch.plans import common
 from shelfwatch.session import dataset_dir
@@ -27,22 +28,22 @@ def extract_records(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_grocery_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product cards of grocery search pages."""
-    return extract.grocery_cards(common.parsed_shop_records(spark, root, staged=False))
+    return extract.grocery_cards(common.parsed_shop_records(spark, root, False, (profiles.GROCERY,)))
 
 
 def extract_marketplace_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product cards of marketplace search pages."""
-    return extract.marketplace_cards(common.parsed_shop_records(spark, root, staged=False))
+    return extract.marketplace_cards(common.parsed_shop_records(spark, root, False, (profiles.MARKETPLACE,)))
 
 
 def extract_darkstore_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product cards of darkstore search pages."""
-    return extract.darkstore_cards(common.parsed_shop_records(spark, root, staged=False))
+    return extract.darkstore_cards(common.parsed_shop_records(spark, root, False, (profiles.DARKSTORE,)))
 
 
 def flag_badges(spark: SparkSession, root: str) -> DataFrame:
     """Mall and mart badge flags of marketplace cards."""
-    return extract.flag_badges(common.parsed_shop_records(spark, root, staged=False))
+    return extract.flag_badges(common.parsed_shop_records(spark, root, False, (profiles.MARKETPLACE,)))
 
 
 def union_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -52,17 +53,17 @@ def union_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def page_position(spark: SparkSession, root: str) -> DataFrame:
     """Grocery and darkstore cards with their place on the page."""
-    return captures.page_position(common.parsed_shop_records(spark, root, staged=False))
+    return captures.page_position(common.parsed_shop_records(spark, root, False, (profiles.GROCERY, profiles.DARKSTORE)))
 
 
 def running_position(spark: SparkSession, root: str) -> DataFrame:
     """Marketplace cards ranked across the pages of each search."""
-    return captures.running_position(common.chosen_shop_records(spark, root))
+    return captures.running_position(common.chosen_shop_records(spark, root, layouts=(profiles.MARKETPLACE,)))
 
 
 def novelty_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Marketplace cards of the result pages kept while each adds a new relevant title."""
-    kept = captures.novelty_cutoff(common.chosen_shop_records(spark, root))
+    kept = captures.novelty_cutoff(common.chosen_shop_records(spark, root, layouts=(profiles.MARKETPLACE,)))
     return kept.select("capture_id", "card_idx", "retailer", "snapshot_date", "keyword", "pg_no", "title")
 
 
@@ -88,7 +89,8 @@ def build_snapshot_table(spark: SparkSession, root: str, path: str) -> DataFrame
     Partitions (retailer, snapshot_date) present in the captures are replaced;
     rerunning never duplicates them.
     """
-    sinks.write_snapshot_table(common.capture_snapshot(spark, root), path)
+    captured = Tables(spark, root).shop_pages.select("retailer", "snapshot_date").distinct()
+    sinks.write_snapshot_table(common.capture_snapshot(spark, root), path, captured)
     return sinks.read_snapshot_table(spark, path)
 
 
@@ -165,4 +167,4 @@ def brand_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def badge_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of marketplace result cards carrying the mall or mart badge, per search, over the
     pages the novelty cutoff keeps."""
-    return insights.badge_share(captures.novelty_cutoff(common.chosen_shop_records(spark, root)))
+    return insights.badge_share(captures.novelty_cutoff(common.chosen_shop_records(spark, root, layouts=(profiles.MARKETPLACE,))))

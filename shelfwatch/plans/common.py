@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch import profiles
 from shelfwatch.operators import captures, changes, extract, listings
 from shelfwatch.session import dataset_dir
 from shelfwatch.sources.tables import Tables
@@ -29,15 +30,15 @@ def stage(df: DataFrame, spark: SparkSession, root: str, name: str,
 
 
 def parsed_shop_records(spark: SparkSession, root: str, staged: bool = True,
-                        shop_pages: DataFrame | None = None) -> DataFrame:
-    """Records of all shop captures under their retailer's layout, parsed once."""
+                        layouts: tuple[str, ...] = profiles.LAYOUTS) -> DataFrame:
+    """Records of the shop captures of ``layouts``, parsed once."""
     t = Tables(spark, root)
-    pages = shop_pages if shop_pages is not None else t.shop_pages
-    records = extract.shop_records(pages, t.storefronts)
+    records = extract.shop_records(t.shop_pages, t.storefronts, layouts)
     return stage(records, spark, root, "shop_records") if staged else records
 
 
-def chosen_shop_records(spark: SparkSession, root: str, shop_pages: DataFrame | None = None) -> DataFrame:
+def chosen_shop_records(spark: SparkSession, root: str, shop_pages: DataFrame | None = None,
+                        layouts: tuple[str, ...] = profiles.LAYOUTS) -> DataFrame:
     """Records of the chosen capture of every page, from one staged parse.
 
     The parse output, with a header row per non-empty capture, is staged once;
@@ -46,7 +47,7 @@ def chosen_shop_records(spark: SparkSession, root: str, shop_pages: DataFrame |
     """
     t = Tables(spark, root)
     pages = shop_pages if shop_pages is not None else t.shop_pages
-    parsed = stage(extract.shop_records_with_headers(pages, t.storefronts), spark, root, "parsed_pages")
+    parsed = stage(extract.shop_records(pages, t.storefronts, layouts, headers=True), spark, root, "parsed_pages")
     return captures.chosen_from_headers(parsed)
 
 
@@ -75,7 +76,8 @@ def stored_snapshot(spark: SparkSession, root: str) -> DataFrame:
     wanted = pairs.select("retailer", F.col("previous_date").alias("snapshot_date")).unionByName(
         pairs.select("retailer", F.col("present_date").alias("snapshot_date")))
     rows = t.stored_listings.join(wanted, ["retailer", "snapshot_date"], "left_semi")
-    snap = listings.distinct_by_layout(listings.comparable_rows(rows, t.storefronts))
+    # The title rules cost more than moving a row, so the rows are dealt evenly first.
+    snap = listings.distinct_by_layout(listings.comparable_rows(rows.hint("rebalance"), t.storefronts))
     return stage(snap, spark, root, "stored_snapshot")
 
 

@@ -9,7 +9,7 @@ poll metadata and semi-joined to the scan before the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract, posts
@@ -52,9 +52,15 @@ def resolve_post_dates(spark: SparkSession, root: str) -> DataFrame:
     return resolved.select("capture_id", "card_idx", "post_date", "captured_at", "post_date_refined")
 
 
-def latest_batch(spark: SparkSession, root: str) -> DataFrame:
+def latest_records(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and profile of each page's latest poll, parsed once for all later steps."""
+    return common.stage(_records(spark, root, True), spark, root, "latest_polls")
+
+
+def latest_batch(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
     """Posts of each page's latest poll with resolved dates."""
-    return posts.with_resolved_dates(extract.extract_posts(_records(spark, root, True)))
+    records = _records(spark, root, True) if records is None else records
+    return posts.with_resolved_dates(extract.extract_posts(records))
 
 
 def unseen_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -62,12 +68,17 @@ def unseen_posts(spark: SparkSession, root: str) -> DataFrame:
     return posts.unseen_posts(latest_batch(spark, root), Tables(spark, root).post_sheet)
 
 
-def merged_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(merged history, unseen rows, polled pages) of the latest polls."""
+def merged_history(spark: SparkSession, root: str, records: DataFrame | None = None,
+                   history: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(merged history, unseen rows, polled pages) of the latest polls.
+
+    ``history`` is the history to extend; the stored post sheet by default.
+    """
     t = Tables(spark, root)
-    unseen = common.stage(posts.unseen_posts(latest_batch(spark, root), t.post_sheet), spark, root, "unseen")
+    history = t.post_sheet if history is None else history
+    unseen = common.stage(posts.unseen_posts(latest_batch(spark, root, records), history), spark, root, "unseen")
     polled = posts.polled_pages(t.social_pages)
-    return posts.merge_post_history(t.post_sheet, unseen, polled), unseen, polled
+    return posts.merge_post_history(history, unseen, polled), unseen, polled
 
 
 def merge_post_history(spark: SparkSession, root: str) -> DataFrame:
@@ -86,17 +97,19 @@ def post_headlines(spark: SparkSession, root: str) -> DataFrame:
     return posts.post_headlines(Tables(spark, root).post_sheet)
 
 
-def post_digests(spark: SparkSession, root: str, unseen: DataFrame | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    if unseen is None:
-        unseen = common.stage(posts.unseen_posts(latest_batch(spark, root), t.post_sheet), spark, root, "unseen")
-    profile = extract.page_profile(_records(spark, root, True))
-    return posts.post_digest(unseen, profile)
+def _digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the latest polls against the stored post sheet."""
+    records = latest_records(spark, root)
+    unseen = posts.unseen_posts(latest_batch(spark, root, records), Tables(spark, root).post_sheet)
+    return common.stage(posts.post_digest(unseen, extract.page_profile(records)), spark, root, "post_digests")
 
 
-def post_digest(spark: SparkSession, root: str) -> DataFrame:
-    """One digest message per page with new posts in its latest poll."""
-    return post_digests(spark, root)
+def post_digest(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """One digest per page with new posts in its latest poll, also written to the outbox."""
+    digests = _digests(spark, root)
+    sinks.sink_outbox(post_messages(digests), dataset_dir(spark, root, "outbox/post_digest"),
+                      run_id or str(_poll_version(spark, root)))
+    return digests
 
 
 def post_realerts(spark: SparkSession, root: str) -> DataFrame:
@@ -137,29 +150,40 @@ def sink_post_history(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_post_history_version(spark, base)
 
 
-def post_messages(digests: DataFrame) -> DataFrame:
+def post_messages(digests: DataFrame, topic: Column | None = None) -> DataFrame:
+    """Outbox rows of post digests; the topic is the page unless given."""
     return digests.select(
-        F.lit("post").alias("kind"), F.col("page_url").alias("topic"),
+        F.lit("post").alias("kind"), (F.col("page_url") if topic is None else topic).alias("topic"),
         F.concat(F.lit("New posts: "), F.coalesce("page", "page_url"), F.lit(" ("),
                  F.col("item_count").cast("string"), F.lit(")")).alias("subject"),
         "item_count", "body_html")
 
 
-def post_monitor_run(spark: SparkSession, root: str, run_id: str = "current") -> DataFrame:
-    """Whole post-monitor run: new history version, outbox digests, history returned."""
-    merged, unseen, _ = merged_history(spark, root)
+def post_monitor_run(spark: SparkSession, root: str, run_id: str | None = None,
+                     history: DataFrame | None = None) -> DataFrame:
+    """Whole post-monitor run: new history version, outbox digests, history returned.
+
+    ``history`` carries on from another history than the stored post sheet, such as
+    the version that the last run wrote.  The run is named after its latest poll.
+    """
+    records = latest_records(spark, root)
+    merged, unseen, _ = merged_history(spark, root, records, history)
     base = dataset_dir(spark, root, "post_history")
-    sinks.sink_post_history(merged, base, _poll_version(spark, root))
-    sinks.sink_outbox(post_messages(post_digests(spark, root, unseen)),
-                      dataset_dir(spark, root, "outbox/posts"), run_id)
+    poll = _poll_version(spark, root)
+    sinks.sink_post_history(merged, base, poll)
+    sinks.sink_outbox(post_messages(posts.post_digest(unseen, extract.page_profile(records))),
+                      dataset_dir(spark, root, "outbox/posts"), run_id or str(poll))
     return sinks.read_post_history_version(spark, base)
 
 
-def sink_outbox(spark: SparkSession, root: str, run_id: str = "current") -> DataFrame:
-    """Write the run's shop change digests and page post digests to the outbox and read them back."""
-    changes = report_jobs.change_digest(spark, root).select(
-        F.lit("change").alias("kind"), F.col("retailer").alias("topic"), "subject", "item_count", "body_html")
-    messages = changes.unionByName(post_messages(post_digests(spark, root)))
+def sink_outbox(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Write the run's shop change digests and page post digests to the outbox and read them back.
+
+    The run is named after the latest shop run and the latest poll.
+    """
+    digests, run_date = report_jobs.change_digests(spark, root)
+    messages = report_jobs.change_messages(digests).unionByName(post_messages(_digests(spark, root)))
+    run_id = run_id or f"{run_date}-{_poll_version(spark, root)}"
     path = dataset_dir(spark, root, "outbox/all")
     sinks.sink_outbox(messages, path, run_id)
     return sinks.read_outbox(spark, path, run_id)

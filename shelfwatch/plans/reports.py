@@ -36,13 +36,24 @@ def report_sides(spark: SparkSession, root: str, layouts: tuple[str, ...]) -> tu
     prev_rows = t.stored_listings.join(prev_dates, ["retailer", "snapshot_date"], "left_semi")
     previous = listings.distinct_by_layout(listings.comparable_rows(prev_rows, fronts))
 
-    prev = changes.with_dedupe_flag(previous)
-    pres = changes.with_dedupe_flag(present, fronts)
+    # All five change rules and the report window read both sides.
+    prev = common.stage(changes.with_dedupe_flag(previous), spark, root, "previous_side")
+    pres = common.stage(changes.with_dedupe_flag(present, fronts), spark, root, "present_side")
     return prev, pres, present_dates
 
 
+def change_messages(digest: DataFrame) -> DataFrame:
+    """Outbox rows of change digests."""
+    return digest.select(F.lit("change").alias("kind"), F.col("retailer").alias("topic"), "subject", "item_count", "body_html")
+
+
+def _run_date(present_dates: DataFrame) -> str:
+    """The latest run date, which names a run in the outbox."""
+    return str(present_dates.agg(F.max("present_date")).first()[0])
+
+
 def change_report(spark: SparkSession, root: str, layouts: tuple[str, ...], name: str,
-                  run_id: str = "current") -> DataFrame:
+                  run_id: str | None = None) -> DataFrame:
     """Run the weekly change report for the retailers of ``layouts`` and store its outputs."""
     t = Tables(spark, root)
     prev, pres, present_dates = report_sides(spark, root, layouts)
@@ -57,9 +68,7 @@ def change_report(spark: SparkSession, root: str, layouts: tuple[str, ...], name
     fronts = t.storefronts.where(F.col("layout").isin(*layouts))
     as_of = present_dates.select("retailer", F.col("present_date").alias("as_of"))
     digest = reports.change_digest(fronts, as_of, detail, reports.change_summary(detail))
-    messages = digest.select(F.lit("change").alias("kind"), F.col("retailer").alias("topic"), "subject",
-                             "item_count", "body_html")
-    sinks.sink_outbox(messages, dataset_dir(spark, root, f"outbox/{name}"), run_id)
+    sinks.sink_outbox(change_messages(digest), dataset_dir(spark, root, f"outbox/{name}"), run_id or _run_date(present_dates))
     return detail
 
 
@@ -83,10 +92,18 @@ def sink_change_report(spark: SparkSession, root: str) -> DataFrame:
     return change_report(spark, root, profiles.LAYOUTS, "all")
 
 
-def change_digest(spark: SparkSession, root: str) -> DataFrame:
-    """One weekly change message per retailer, even when nothing changed."""
+def change_digests(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """One weekly change digest per retailer, even when nothing changed, and the latest run date."""
     t = Tables(spark, root)
     prev, pres, present_dates = report_sides(spark, root, profiles.LAYOUTS)
     log = common.stage(changes.change_log(prev, pres, ["retailer"]), spark, root, "digest_log")
     as_of = present_dates.select("retailer", F.col("present_date").alias("as_of"))
-    return reports.change_digest(t.storefronts, as_of, log, reports.change_summary(log))
+    digests = reports.change_digest(t.storefronts, as_of, log, reports.change_summary(log))
+    return common.stage(digests, spark, root, "change_digests"), _run_date(present_dates)
+
+
+def change_digest(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The weekly change digests, also written to the outbox."""
+    digests, run_date = change_digests(spark, root)
+    sinks.sink_outbox(change_messages(digests), dataset_dir(spark, root, "outbox/change_digest"), run_id or run_date)
+    return digests

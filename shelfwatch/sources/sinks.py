@@ -4,9 +4,10 @@
   rerun replaces (dynamic partition overwrite), so retries never duplicate.
 * Change reports are replaced as a whole per layout, so a retailer with no
   changes is left with an empty detail instead of last week's rows.
-* The post history is written as a new complete version next to the old ones;
-  a version counts only once its ``_SUCCESS`` marker exists, so readers see the
-  previous version or the whole new one, never a part.
+* The post history is written as a new complete version next to the old ones.
+  Writing a version again makes a further attempt in a folder of its own.  An
+  attempt counts only once its ``_SUCCESS`` marker exists, so readers see the
+  last complete one, never a part.
 
 Writes are preceded by a ``rebalance`` hint on the partition columns: adaptive
 execution then splits a partition that holds a large share of the rows over
@@ -28,11 +29,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
     (df.hint("rebalance", *partition_cols).write.mode("overwrite")
@@ -51,13 +47,21 @@ def replace_table(df: DataFrame, path: str, partition_cols: list[str] | None = N
     writer.format(fmt).save(path)
 
 
-def write_snapshot_table(snapshot: DataFrame, path: str) -> None:
-    """Store snapshot rows partitioned by retailer and run date; a rerun replaces its partitions."""
-    replace_partitions(snapshot.select(*schemas.SNAPSHOT_COLUMNS), path, ["retailer", "snapshot_date"])
+def write_snapshot_table(snapshot: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Store snapshot rows partitioned by retailer and run date; a rerun replaces its partitions.
+
+    ``replaced`` lists partitions (retailer, snapshot_date) that are replaced even when
+    no row of theirs is left.  Each gets one row without a sku, which readers skip.
+    """
+    rows = snapshot.select(*schemas.SNAPSHOT_COLUMNS)
+    if replaced is not None:
+        rows = rows.unionByName(replaced.select("retailer", "snapshot_date"), allowMissingColumns=True)
+    replace_partitions(rows, path, ["retailer", "snapshot_date"])
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.SNAPSHOT).parquet(path).select(*schemas.SNAPSHOT_COLUMNS)
+    """The stored snapshot rows; all have a sku."""
+    return spark.read.schema(schemas.SNAPSHOT).parquet(path).where("sku is not null").select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def sink_change_report(changes: DataFrame, pivot: DataFrame, summary: DataFrame, path: str,
@@ -87,42 +91,48 @@ def read_outbox(spark: SparkSession, path: str, run_id: str) -> DataFrame:
             .where(F.col("run_id") == run_id).select("kind", "topic", "subject", "item_count", "body_html"))
 
 
-_VERSION = re.compile(r"^version=(\d+)$")
+_ATTEMPT = re.compile(r"^version=(\d+)-(\d+)$")
 
 
-def history_versions(spark: SparkSession, base: str) -> list[int]:
-    """Complete versions (with ``_SUCCESS``) of a history folder, ascending."""
+def _attempts(spark: SparkSession, base: str) -> dict[tuple[int, int], bool]:
+    """Version and attempt of each folder of a history, and whether it is complete."""
     jbase, fs = _fs(spark, base)
     if not fs.exists(jbase):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(jbase):
-        m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory():
+        if m := _ATTEMPT.match(status.getPath().getName()):
             marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(m.group(1)))
-    return sorted(found)
+            found[int(m.group(1)), int(m.group(2))] = bool(fs.exists(marker))
+    return found
+
+
+def history_versions(spark: SparkSession, base: str) -> list[int]:
+    """Versions of a history folder with a complete attempt, ascending."""
+    return sorted({version for (version, _), complete in _attempts(spark, base).items() if complete})
 
 
 def sink_post_history(history: DataFrame, base: str, version: int | None = None) -> int:
     """Write the whole history as a new version and return its number.
 
-    Earlier versions are never touched.  A given ``version`` (a stream's batch)
-    is rewritten on retry; otherwise the next number after the latest is used.
+    Complete versions are never touched.  Writing a given ``version`` (a stream's
+    batch) again makes a new attempt, which takes its place once complete;
+    otherwise the next number after the latest is used.
     """
     spark = history.sparkSession
     if version is None:
         done = history_versions(spark, base)
         version = (done[-1] + 1) if done else 1
-    replace_table(history.select(*schemas.HISTORY_COLUMNS), f"{base}/version={version}")
+    attempt = 1 + max((a for v, a in _attempts(spark, base) if v == version), default=0)
+    history.select(*schemas.HISTORY_COLUMNS).write.parquet(f"{base}/version={version}-{attempt}")
     return version
 
 
 def read_post_history_version(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
     """The latest complete history version (below ``before`` when given), or None."""
-    versions = [v for v in history_versions(spark, base) if before is None or v < before]
-    if not versions:
+    complete = [key for key, done in _attempts(spark, base).items() if done and (before is None or key[0] < before)]
+    if not complete:
         return None
-    return spark.read.schema(schemas.POST_HISTORY).parquet(f"{base}/version={versions[-1]}") \
+    version, attempt = max(complete)
+    return spark.read.schema(schemas.POST_HISTORY).parquet(f"{base}/version={version}-{attempt}") \
         .select(*schemas.HISTORY_COLUMNS)

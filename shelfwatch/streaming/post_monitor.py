@@ -3,8 +3,9 @@
 Social page polls are read as a stream.  Every micro-batch applies its polls,
 in capture id order, to the post history and writes the result as history
 version ``batch_id + 1``; a retried batch reads the latest version below its
-own, so it recomputes the same version and never loses its alerts.  Digests of
-the batch go to the outbox under run ``batch-<id>``, replaced on retry.
+own, so it recomputes the same version and never loses its alerts.  Digests, one
+for each poll that adds posts, go to the outbox under run ``batch-<id>``, replaced
+on retry.
 
 Applying a batch's polls one after another is done as one set operation: a
 post key (text, resolved date, page) not yet in the history is added by the
@@ -16,7 +17,7 @@ as long as it was never seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
@@ -29,14 +30,13 @@ from shelfwatch.sources.tables import Tables, stream_table
 def apply_polls(history: DataFrame, polls: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New history after applying ``polls`` (social captures) in capture id order.
 
-    ``records`` are the parsed records of ``polls``.  Returns (history, rows added by
-    each page's last poll) — the latter feed the digests.
+    ``records`` are the parsed records of ``polls``.  Returns the history and the rows
+    added by any poll, which feed the digests.
     """
     live = polls.where(extract.nonempty_html())
     batch = posts.with_resolved_dates(extract.extract_posts(records))
-    by_key = Window.partitionBy(*posts.POST_KEY)
-    firsts = batch.withColumn("_first", F.min("capture_id").over(by_key)) \
-        .where(F.col("capture_id") == F.col("_first")).drop("_first")
+    first = batch.groupBy(*posts.POST_KEY).agg(F.min("capture_id").alias("capture_id"))
+    firsts = batch.join(first, posts.same_post(batch, first) & (batch["capture_id"] == first["capture_id"]), "left_semi")
     added = posts.unseen_posts(firsts, history)
     last_poll = live.groupBy("page_url").agg(F.max("capture_id").alias("_last"))
     flagged = added.join(last_poll, "page_url", "left").withColumn(
@@ -47,7 +47,7 @@ def apply_polls(history: DataFrame, polls: DataFrame, records: DataFrame) -> tup
            .select(*schemas.HISTORY_COLUMNS))
     new = flagged.select("post_text", "post_date", "post_date_refined", "post_url", "page", "page_url",
                          F.col("_is_new").cast("int").alias("if_new"), "report_time")
-    digest_rows = flagged.where(F.col("_is_new")).select(
+    digest_rows = flagged.select(
         "capture_id", "card_idx", "post_text", "post_date", "post_date_refined", "post_url", "page",
         "page_url", "report_time")
     return old.unionByName(new.select(*schemas.HISTORY_COLUMNS)), digest_rows
@@ -64,8 +64,9 @@ def monitor_batch(spark: SparkSession, initial: DataFrame, base: str, outbox: st
         try:
             new_history, digest_rows = apply_polls(history, polls, records)
             sinks.sink_post_history(new_history, f"{base}/history", batch_id + 1)
-            digests = posts.post_digest(digest_rows, extract.page_profile(records))
-            sinks.sink_outbox(post_messages(digests), outbox, f"batch-{batch_id}")
+            digests = posts.poll_digests(digest_rows, extract.page_profile(records))
+            topic = F.concat("page_url", F.lit(" poll "), F.col("capture_id").cast("string"))
+            sinks.sink_outbox(post_messages(digests, topic), outbox, f"batch-{batch_id}")
         finally:
             records.unpersist()
 

@@ -28,6 +28,15 @@ def test_snapshot_table_rerun_replaces_partitions(spark, tmp_path):
     assert got == [("a", d1, "1.00"), ("a", d2, "9.00"), ("b", d2, "3.00")]
 
 
+def test_snapshot_partition_without_rows_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "snapshots")
+    day = dt.date(2026, 9, 14)
+    both = snapshot_rows(spark, [("a", day, "1"), ("b", day, "3")])
+    sinks.write_snapshot_table(both, path, both.select("retailer", "snapshot_date"))
+    sinks.write_snapshot_table(both.limit(0), path, both.where("retailer = 'a'").select("retailer", "snapshot_date"))
+    assert [r.retailer for r in sinks.read_snapshot_table(spark, path).collect()] == ["b"]
+
+
 def test_report_is_replaced_whole(spark, tmp_path):
     path = str(tmp_path / "report")
     change = lambda r: (r, "soap", "Soap", "1kg", "price", "1.00", "2.00", None, T, T)
@@ -70,8 +79,11 @@ def test_history_versions_keep_the_previous_one(spark, tmp_path):
     assert sinks.sink_post_history(two, base) == 2
     assert sinks.read_post_history_version(spark, base).count() == 2
     assert sinks.read_post_history_version(spark, base, before=2).count() == 1
-    # A folder without its completion marker is not a version.
-    (tmp_path / "history" / "version=3").mkdir()
-    (tmp_path / "history" / "version=3" / "part-0.parquet").write_bytes(b"incomplete")
+    # A folder without its completion marker is not a version, nor does it hide an earlier attempt.
+    for name in ("version=3-1", "version=2-2"):
+        (tmp_path / "history" / name).mkdir()
+        (tmp_path / "history" / name / "part-0.parquet").write_bytes(b"incomplete")
     assert sinks.history_versions(spark, base) == [1, 2]
     assert sinks.read_post_history_version(spark, base).count() == 2
+    assert sinks.sink_post_history(one, base, 2) == 2
+    assert sinks.read_post_history_version(spark, base).count() == 1

@@ -85,6 +85,9 @@ def test_post_stream_matches_poll_by_poll(spark, tmp_path):
         got = run_post_monitor(spark, stream, _initial(spark), str(base / "state"), str(base / "outbox"),
                                str(base / "ckpt"))
         assert Counter(map(tuple, got.collect())) == expected, label
+        alerts = spark.read.parquet(str(base / "outbox")).select("topic", "item_count")
+        assert sorted(map(tuple, alerts.collect())) == [
+            ("pa poll 1", 1), ("pa poll 3", 3), ("pa poll 7", 2), ("pb poll 2", 1), ("pb poll 6", 2)], label
 
 
 def test_post_stream_restart_and_retry_outbox(spark, tmp_path):
@@ -106,6 +109,26 @@ def test_post_stream_restart_and_retry_outbox(spark, tmp_path):
     assert outbox.groupBy("run_id", "topic").count().where(F.col("count") > 1).count() == 0
 
 
+def test_recapture_without_cards_empties_its_partition(spark, tmp_path):
+    """A made-up darkstore page is captured again, later, with no product left."""
+    day = dt.date(2026, 9, 7)
+    card = ('<div class="box-flex product-card-attributes"><p class="product-card-name">Soap 1kg</p>'
+            '<span class="product-card-price">Tk 10</span></div>')
+    pages = pa.table({
+        "capture_id": pa.array([1, 2, 3], pa.int64()), "retailer": ["a", "b", "a"], "snapshot_date": [day] * 3,
+        "keyword": ["soap"] * 3, "pg_no": pa.array([1] * 3, pa.int32()), "page_url": ["u"] * 3,
+        "captured_at": pa.array([dt.datetime(2026, 9, 7, h) for h in (8, 8, 9)], pa.timestamp("us")),
+        "html": [f"<html>{card}</html>", f"<html>{card}</html>", "<html>nothing found</html>"]})
+    fronts = spark.createDataFrame([("a", "darkstore"), ("b", "darkstore")], "retailer string, layout string")
+    brands = spark.createDataFrame([(1, "Dove")], "priority int, brand string")
+    for label, cuts in {"one": [(0, 3)], "two": [(0, 2), (2, 3)]}.items():
+        base = tmp_path / label
+        _write_files(str(base / "in"), pages, cuts)
+        stream = spark.readStream.schema(schemas.SHOP_PAGES).option("maxFilesPerTrigger", 1).parquet(str(base / "in"))
+        got = run_snapshot_stream(spark, stream, fronts, brands, str(base / "state"), str(base / "table"), str(base / "ckpt"))
+        assert [(r.retailer, r.sku) for r in got.collect()] == [("b", "Soap 1kg")], label
+
+
 def test_snapshot_stream_matches_batch(spark, sf0001, tmp_path):
     expected = Counter(map(tuple, common.capture_snapshot(spark, sf0001).collect()))
     table = pq.read_table(f"{sf0001}/shop_pages.parquet").sort_by("capture_id")
