@@ -44,9 +44,8 @@ CREDENTIAL = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{16,}=*$"
 ROUNDS = 3
 #: Average certainty of a key's different values from which the key is trusted.
 SURE = 0.8
-#: Different values that a trusted key has at least, and their least share of all that were found.
+#: Different values that a trusted key has at least.
 MIN_VALUES = 5
-MIN_SHARE = 1e-4
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
@@ -117,14 +116,12 @@ def _is_seed(value: Column) -> Column:
         F.concat(*(format_spans(value, k) for k in KINDS)), lambda s: (s["start"] == 0) & (s["end"] == F.char_length(value)))
 
 
-def sure_keys(documents: DataFrame) -> list[str]:
+def sure_keys(keyed: DataFrame) -> DataFrame:
     """Keys that introduce identifiers, by the scores of the graph of keys and values.
 
-    A trusted key has at least MIN_SHARE of all different values, so there are at most
-    1 / MIN_SHARE of them, however large the corpus.
+    ``keyed`` has key and value.  The result has one row per trusted key.
     """
-    keyed = documents.where(F.col("text").contains("=") | F.col("text").contains(":")).select(F.explode(keyed_values(F.col("text"))).alias("s"))
-    edges = staged(keyed.groupBy(F.col("s.kind").alias("key"), F.col("s.value").alias("value")).count()
+    edges = staged(keyed.groupBy("key", "value").count()
                    .select("key", "value", F.when(_is_seed(F.col("value")), 1.0).otherwise(0.0).alias("seed")), "keyed_values")
     values = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
@@ -133,10 +130,21 @@ def sure_keys(documents: DataFrame) -> list[str]:
         keys = keys.select("key", (F.col("certainty") * F.col("n") / (F.col("n") + 1)).alias("certainty"))
         best = edges.join(keys, "key").groupBy("value").agg(F.max("certainty").alias("certainty"))
         values = staged(edges.join(best, "value").select("key", "value", F.greatest("seed", "certainty").alias("score")), "value_scores")
-    total = edges.count()
-    sure = values.groupBy("key").agg(F.avg("score").alias("certainty"), F.count("*").alias("n")) \
-        .where((F.col("certainty") >= SURE) & (F.col("n") >= max(MIN_VALUES, MIN_SHARE * total)))
-    return sorted(r["key"] for r in sure.select("key").collect())
+    return values.groupBy("key").agg(F.avg("score").alias("certainty"), F.count("*").alias("n")) \
+        .where((F.col("certainty") >= SURE) & (F.col("n") >= MIN_VALUES)).select("key")
+
+
+def _trusted_by_text(documents: DataFrame) -> DataFrame:
+    """The trusted keys of each text that has any, by the text's hash.
+
+    Texts with equal hashes share their keys, which is harmless: all are trusted.
+    """
+    keyed = staged(documents.where(F.col("text").contains("=") | F.col("text").contains(":"))
+                   .select(F.xxhash64("text").alias("text_hash"), F.explode(keyed_values(F.col("text"))).alias("s"))
+                   .select("text_hash", F.col("s.kind").alias("key"), F.col("s.value").alias("value")), "keyed_texts")
+    # Once written, small tables are known to be small, and joins to them move no texts.
+    keys = staged(sure_keys(keyed), "sure_keys")
+    return staged(keyed.join(keys, "key").groupBy("text_hash").agg(F.collect_set("key").alias("trusted")), "trusted_keys")
 
 
 def find_identifiers(documents: DataFrame) -> DataFrame:
@@ -147,11 +155,13 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
     overlap.  ``found`` has values behind trusted keys that overlap no base span.  A null
     or empty text has none.  Repeated rows get equal spans.
     """
-    keys = F.lit(sure_keys(documents)).cast("array<string>")
+    by_text = _trusted_by_text(documents)
     text = F.coalesce("text", F.lit(""))
     base = documents.withColumn("base", F.concat(*(format_spans(text, k) for k in KINDS)))
-    fresh = F.filter(keyed_values(text), lambda s: F.array_contains(keys, s["kind"]) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return base.withColumn("found", F.transform(fresh, lambda s: F.struct(F.lit(FOUND).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"))))
+    joined = base.join(by_text, F.xxhash64(base["text"]) == by_text["text_hash"], "left")
+    fresh = F.filter(keyed_values(text), lambda s: F.array_contains(by_text["trusted"], s["kind"]) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    found = F.when(by_text["trusted"].isNotNull(), fresh).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
+    return joined.select(base["*"], F.transform(found, lambda s: F.struct(F.lit(FOUND).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"))).alias("found"))
 
 
 def written(spans: Column) -> Column:

@@ -123,6 +123,14 @@ def test_identifiers(spark):
     assert sha256(b"").hexdigest() == spark.range(1).select(identifiers.F.sha2(identifiers.written(identifiers.F.array().cast("array<struct<kind:string,start:int,end:int>>")), 256)).first()[0]
 
 
+def test_a_sure_key_is_trusted_however_common_other_keys_are(spark):
+    # Passwords and addresses here are made up for the test.
+    links = spark.range(100_000).selectExpr("concat('see https://site/', id) as text")
+    secrets = spark.createDataFrame([(f"login=ab{k}c9d8e7f6a5b4c3{k}",) for k in range(6)] + [("login=short7",)], "text string")
+    found = identifiers.find_identifiers(links.union(secrets)).where("size(found) > 0").collect()
+    assert sorted(s.value for r in found for s in r.found) == sorted(r.text[6:] for r in secrets.collect())
+
+
 def test_empty_tables_and_null_ids(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.compare_with_next, identifiers.find_identifiers):
