@@ -1,9 +1,10 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
 Hierarchical best fit: every partition packs its pieces by best fit.  Sequences
-that are nearly full are final.  The others become items for the next round, in
-fewer partitions, until one partition is left.  An item carries the list of its
-pieces, which the sequence length bounds, so nothing has to be joined back.
+that are nearly full are final.  The others become items for the next round, in as
+many partitions as their number needs, until one partition has packed them all or
+another round would hardly merge any.  An item carries the list of its pieces, which
+the sequence length bounds, so nothing has to be joined back.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from shelfwatch.llm.staging import staged
 
 #: Free tokens that a final sequence may have before the last round.
 NEARLY_FULL = 8
-#: Items that one task packs in the first round, and partitions merged into one in each later round.
+#: Items that one task packs, on average.
 ITEMS_PER_TASK = 50_000
-MERGED = 8
+#: The last round is the one that leaves more than this share of its items unfinished.
+STUCK = 0.95
 #: Stretches of text whose ids a task remembers.
 REMEMBERED = 1_000_000
 
@@ -141,7 +143,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _pack(batches: Iterator[pa.RecordBatch], capacity: int, number: int, last: bool) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], capacity: int, number: int) -> Iterator[pa.RecordBatch]:
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
@@ -160,7 +162,7 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int, number: int, last: b
     yield pa.RecordBatch.from_arrays([
         pa.array([names[b[0]] for b in bins], pa.string()), pa.array(filled, pa.int64()),
         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), taken.flatten()),
-        pa.array((filled >= capacity - NEARLY_FULL) | last), pa.array(np.full(len(bins), number, np.int32))],
+        pa.array(filled >= capacity - NEARLY_FULL), pa.array(np.full(len(bins), number, np.int32))],
         names=["item_id", "size", "members", "done", "round"])
 
 
@@ -187,18 +189,20 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, e
     # Equal rows get one name here; either order of them gives the same packing.
     items = pieces.where(F.col("length") < capacity).select(
         F.concat_ws(":", "doc_id", "piece", "ids_crc32").alias("item_id"), F.col("length").alias("size"), F.array(member).alias("members"))
-    tasks = -(-items.count() // ITEMS_PER_TASK) or 1
-    finished, number = [], 0
+    left, finished, number = items.count(), [], 0
     schema = f"item_id string, size long, members array<struct<doc_id: {kind}, piece: int, start: bigint, length: bigint, ids_crc32: bigint>>, done boolean, round int"
-    while True:
+    while left:
+        tasks = -(-left // ITEMS_PER_TASK)
         # The name decides the partition, so a repeated task packs the same items the same way.
         dealt = items.repartition(tasks, F.xxhash64("item_id", F.lit(number)))
-        packed = staged(dealt.mapInArrow(partial(_pack, capacity=capacity, number=number, last=tasks == 1), schema), "packed")
-        finished.append(packed.where("done").select("members"))
-        if tasks == 1:
+        packed = staged(dealt.mapInArrow(partial(_pack, capacity=capacity, number=number), schema), "packed")
+        unfinished = packed.where("not done").count()
+        if tasks == 1 or unfinished > STUCK * left:
+            finished.append(packed.select("members"))
             break
-        items = packed.where("not done").select("item_id", "size", "members")
-        tasks, number = tasks // MERGED or 1, number + 1
+        finished.append(packed.where("done").select("members"))
+        items, number = packed.where("not done").select("item_id", "size", "members"), number + 1
+        left = unfinished
     sequences = whole
     for part in finished:
         sequences = sequences.unionByName(part)

@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -73,6 +74,24 @@ def test_packing_places_every_piece_once(spark, monkeypatch):
     assert packing.pack_documents(rows.limit(0), WORDS).count() == 0
 
 
+def test_no_task_packs_all_sequences_that_cannot_be_merged(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 40)
+    most, staged = [], packing.staged
+
+    def watched(df, name):
+        rows = staged(df, name)
+        if name == "packed":
+            # Each task writes one file, with a row for each item as none fit together.
+            most.append(max(r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()))
+        return rows
+
+    monkeypatch.setattr(packing, "staged", watched)
+    rows = spark.range(400).selectExpr("id as doc_id", "repeat('word ', 40) as text")
+    found = packing.pack_documents(rows, WORDS, capacity=64).collect()
+    assert len({r.sequence_id for r in found}) == len({r.doc_id for r in found}) == len(found) == 400
+    assert max(most) < 100
+
+
 PAGE = ('<head><title>t</title></head><body><header><h1>Site</h1></header><script>if (a</p>b) x("<p>")</script><div class="sidebar">x</div><p>{}&nbsp;<b>wor</b>ld</p>'
         '<p>Common line</p><div id="comments"><p>nice</p></div><p>End &amp; {}</p></body>')
 
