@@ -3,13 +3,15 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their formats.
 They, and values that look like credentials, are the seeds of a second search.  Its
 patterns are the keys that texts put before a value, as in ``login: a7`` or
-``password=x1``.  Keys and values form a graph:
+``password=x1``, and the one to three words before a seed, as in ``passport number
+X1``.  Keys, which stands for both, and values form a graph:
 
 * a key is as sure as the values it introduces, on average,
 * a value is as sure as the surest key before it, and seeds are sure.
 
 After a few rounds of scoring, whatever follows a sure key is an identifier too, in
-any format.  Everything here is a DataFrame operation.
+any format.  Behind words it needs a digit or an at sign, as ordinary words follow there
+too.  Everything here is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -41,6 +43,16 @@ KEY_AND_QUOTE = r"^([\p{L}\p{N}_]+\x20?[=:]\x20?[\x22']?)"
 #: A long value of both letters and digits, without words in it.
 CREDENTIAL = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{16,}=*$"
 
+#: What running text consists of: numbers written with spaces, and words without the marks that open them.
+BETWEEN = r"\s+[(\[<\x22']*+"
+UNIT = r"(?:\+[0-9][\x20().0-9-]+[0-9]|[0-9](?:[\x20-]?[0-9]){12,}+|[^\s(\[<\x22']\S*)"
+CLOSING = r"[.,;:!?)\]>\x22']+$"
+#: Different seeds that words stand before to be a pattern, and their least share of all different
+#: values there.  Words with a smaller share are far from sure, and scoring them would take a row
+#: for nearly every pair of words.
+MIN_SEEDS = 2
+MIN_SEED_SHARE = 0.1
+
 ROUNDS = 3
 #: Average certainty of a key's different values from which the key is trusted.
 SURE = 0.8
@@ -48,7 +60,7 @@ SURE = 0.8
 MIN_VALUES = 5
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches, leftmost first, as structs of kind, start, end and value.
 
     Spark gives the matches and the text between them; their lengths give the places.
@@ -111,6 +123,21 @@ def keyed_values(text: Column) -> Column:
     return F.when(text.contains("=") | text.contains(":"), found).otherwise(none)
 
 
+def worded_values(text: Column, patterns: Column) -> Column:
+    """Values with a digit or an at sign behind any of the patterns of words, as spans."""
+    escaped = F.transform(patterns, lambda p: F.regexp_replace(
+        F.regexp_replace(F.trim(p), r"([^\p{L}\p{N}\s])", r"\\$1"), " ", BETWEEN.replace("\\", r"\\")))
+    lead = F.concat(F.lit(r"(?<![^\s(\[<\x22'])(?iu:"), F.array_join(escaped, "|"), F.lit(")" + BETWEEN))
+
+    def value_of(span: Column) -> Column:
+        value = F.regexp_replace(span["value"], F.concat(F.lit("^"), lead), F.lit(""))
+        start = span["end"] - F.char_length(value)
+        value = F.regexp_replace(value, CLOSING, "")
+        return F.struct(F.lit(FOUND).alias("kind"), start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"))
+
+    return F.filter(F.transform(_matches(text, F.concat(lead, F.lit(UNIT)), FOUND), value_of), lambda s: s["value"].rlike("[0-9@]"))
+
+
 def _is_seed(value: Column) -> Column:
     return value.rlike(CREDENTIAL) | F.exists(
         F.concat(*(format_spans(value, k) for k in KINDS)), lambda s: (s["start"] == 0) & (s["end"] == F.char_length(value)))
@@ -134,6 +161,28 @@ def sure_keys(keyed: DataFrame) -> DataFrame:
         .where((F.col("certainty") >= SURE) & (F.col("n") >= MIN_VALUES)).select("key")
 
 
+def _behind_words(documents: DataFrame) -> DataFrame:
+    """Values of running text behind the words before them that may be patterns, as text_hash, key and value.
+
+    The key of a pattern of words begins with a space.
+    """
+    units = documents.select(F.xxhash64("text").alias("text_hash"), F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("unit"))
+    before = [F.concat(F.array(*[F.lit(None).cast("string")] * n), "unit").alias(f"before_{n}") for n in (1, 2, 3)]
+    rows = units.select("text_hash", F.inline(F.arrays_zip("unit", *before))).where("before_1 is not null and unit is not null") \
+        .withColumn("value", F.regexp_replace("unit", CLOSING, "")).where("value <> ''")
+
+    def keyed(values: DataFrame) -> DataFrame:
+        words = [F.lower(F.concat(*(part for k in range(n, 0, -1) for part in (F.lit(" "), F.col(f"before_{k}"))))) for n in (1, 2, 3)]
+        return values.select("text_hash", F.explode(F.array(*words)).alias("key"), "value").where("key is not null")
+
+    seeds = rows.where(F.when(F.col("value").rlike("[0-9@]"), _is_seed(F.col("value"))).otherwise(False))
+    induced = staged(keyed(seeds).groupBy("key").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS), "induced_patterns")
+    # A rough count is enough to leave out words that seldom stand before a seed.
+    likely = staged(keyed(rows).join(induced, "key").groupBy("key").agg(F.approx_count_distinct("value", 0.2).alias("n"), F.max("seeds").alias("seeds"))
+                    .where(F.col("seeds") >= MIN_SEED_SHARE * F.col("n")).select("key"), "likely_patterns")
+    return keyed(rows).join(likely, "key").select("text_hash", "key", "value")
+
+
 def _trusted_by_text(documents: DataFrame) -> DataFrame:
     """The trusted keys of each text that has any, by the text's hash.
 
@@ -141,7 +190,8 @@ def _trusted_by_text(documents: DataFrame) -> DataFrame:
     """
     keyed = staged(documents.where(F.col("text").contains("=") | F.col("text").contains(":"))
                    .select(F.xxhash64("text").alias("text_hash"), F.explode(keyed_values(F.col("text"))).alias("s"))
-                   .select("text_hash", F.col("s.kind").alias("key"), F.col("s.value").alias("value")), "keyed_texts")
+                   .select("text_hash", F.col("s.kind").alias("key"), F.col("s.value").alias("value"))
+                   .unionByName(_behind_words(documents)), "keyed_texts")
     # Once written, small tables are known to be small, and joins to them move no texts.
     keys = staged(sure_keys(keyed), "sure_keys")
     return staged(keyed.join(keys, "key").groupBy("text_hash").agg(F.collect_set("key").alias("trusted")), "trusted_keys")
@@ -152,16 +202,25 @@ def find_identifiers(documents: DataFrame) -> DataFrame:
 
     Places count characters from 0, the end is exclusive.  ``base`` has the spans by
     format, ordered by kind as in KINDS and then by start; spans of different kinds may
-    overlap.  ``found`` has values behind trusted keys that overlap no base span.  A null
+    overlap.  ``found`` has values behind trusted keys and words that overlap no base span.  A null
     or empty text has none.  Repeated rows get equal spans.
     """
     by_text = _trusted_by_text(documents)
     text = F.coalesce("text", F.lit(""))
     base = documents.withColumn("base", F.concat(*(format_spans(text, k) for k in KINDS)))
     joined = base.join(by_text, F.xxhash64(base["text"]) == by_text["text_hash"], "left")
-    fresh = F.filter(keyed_values(text), lambda s: F.array_contains(by_text["trusted"], s["kind"]) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    found = F.when(by_text["trusted"].isNotNull(), fresh).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
-    return joined.select(base["*"], F.transform(found, lambda s: F.struct(F.lit(FOUND).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"))).alias("found"))
+
+    def apart(spans: Column, others: Column) -> Column:
+        return F.filter(spans, lambda s: ~F.exists(others, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+
+    trusted = by_text["trusted"]
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    keyed = F.transform(F.filter(keyed_values(text), lambda s: F.array_contains(trusted, s["kind"])),
+                        lambda s: F.struct(F.lit(FOUND).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+    keyed = F.when(trusted.isNotNull(), apart(keyed, F.col("base"))).otherwise(none)
+    patterns = F.filter(trusted, lambda k: k.startswith(" "))
+    worded = F.when(F.size(patterns) > 0, apart(worded_values(text, patterns), F.concat(F.col("base"), keyed))).otherwise(none)
+    return joined.select(base["*"], F.array_sort(F.concat(keyed, worded)).alias("found"))
 
 
 def written(spans: Column) -> Column:

@@ -131,6 +131,19 @@ def test_a_sure_key_is_trusted_however_common_other_keys_are(spark):
     assert sorted(s.value for r in found for s in r.found) == sorted(r.text[6:] for r in secrets.collect())
 
 
+def test_words_before_seeds_find_other_identifiers(spark):
+    # Document numbers and addresses here are made up for the test.
+    texts = [f"Their passport number AB{k}CD34EF56GH78{k}, was noted" for k in range(8)] + [f"write  to (name{k}@site.org) now" for k in range(8)]
+    texts += [f"a number {word} and write {word} 7{word}" for word in "of the in that was for with one two three four five six seven eight nine ten".split()]
+    texts += ["é😀 my Passport  number (X1234567). Passport number unknown, number 12"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = identifiers.find_identifiers(rows).withColumn("masked", identifiers.masked(rows["text"], identifiers.F.concat("base", "found"))).collect()
+    masked = {r.text: r.masked for r in found}
+    assert masked[texts[-1]] == "é😀 my Passport  number (<found>). Passport number unknown, number 12"
+    assert masked[texts[0]] == "Their passport number <found>, was noted"
+    assert all(masked[t] == t for t in texts[16:-1])
+
+
 def test_empty_tables_and_null_ids(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.compare_with_next, identifiers.find_identifiers):
