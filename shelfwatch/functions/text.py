@@ -143,10 +143,10 @@ def grammage_of(title: Column) -> Column:
 
 
 def basepack_without(title: Column, grammage: Column) -> Column:
-    """The title with every copy of the pack-size text removed, white-space runs made
-    one space and ends stripped."""
+    """The title with every copy of the pack-size text removed, runs of spaces made one
+    and ends stripped.  Other white space inside, such as tabs and non-breaking spaces, stays."""
     removed = F.replace(title, grammage, F.lit(""))
-    return strip_ws(F.regexp_replace(removed, r"(?U)\s+", " "))
+    return strip_ws(F.regexp_replace(removed, " +", " "))
 
 
 def strip_quantity(sku: Column, quantity: Column) -> Column:

@@ -40,7 +40,7 @@ def _grammage(col: str) -> str:
 
 
 def _basepack(col: str, grammage: str) -> str:
-    return _strip(f"regexp_replace(replace({col}, {grammage}, ''), '[{WS}]+', ' ', 'g')")
+    return _strip(f"regexp_replace(replace({col}, {grammage}, ''), ' +', ' ', 'g')")
 
 
 NORMALIZE_MISSING_SQL = f"""

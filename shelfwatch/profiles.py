@@ -21,7 +21,6 @@ DISTINCT_LAYOUTS = (MARKETPLACE, DARKSTORE)
 FALLBACK_LIST_LAYOUTS = (MARKETPLACE, DARKSTORE)
 #: Layouts whose pack size is parsed from the title.
 SPLIT_SIZE_LAYOUTS = (MARKETPLACE, DARKSTORE)
-#: Layouts whose result pages continue over several page numbers.
 
 #: Change types, in the order reports list them, with the short names of pivot columns.
 CHANGE_TYPES = {

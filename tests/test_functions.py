@@ -27,8 +27,9 @@ PACK_SIZES = [
     ("Dr. Green Soap", ". G", "Drreen Soap"),
     ("Cleaner 1,000 ml", "000 ml", "Cleaner 1,"),
     ("Soap ১০০g", "১০০g", "Soap"),
-    ("Uma Herbals Shampoo 1.5 ltr", "1.5 ltr", "Uma Herbals Shampoo"),
+    ("Uma\u00a0Herbals Shampoo 1.5 ltr", "1.5 ltr", "Uma\u00a0Herbals Shampoo"),
     ("TARGET 2 KG pack", "2 KG", "TARGET pack"),
+    ("Glow\u00a0Soap\t  Bar   75g\u00a0 ", "75g", "Glow\u00a0Soap\t Bar"),
 ]
 
 
