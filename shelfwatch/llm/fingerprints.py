@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.neighbours import OrderedBlocks
-
 SPAN = 5
 INNER = 2
 SEPARATORS = r"[\x20\x09-\x0D]+"
@@ -24,13 +22,16 @@ def _bound(value: Column, body) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The text's distinct anchors, as 64-bit hashes in order of appearance.
+    """The text's anchors in order: an array of structs of place, the number of its first word from 0, and hash.
 
     A text with words but no anchor, which has fewer than two spans of words, has
     its whole sequence of words as one.  A null text or one without words has none.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
 
+    def anchor(place: Column, value: Column) -> Column:
+        return F.struct(place.cast("int").alias("place"), value.alias("hash"))
+
     def chosen(inner: Column) -> Column:
         edge = SPAN - INNER
 
@@ -39,46 +40,33 @@ def anchors(text: Column) -> Column:
             return F.get(inner, i + edge).isNotNull() & (ends <= F.least(*(F.get(inner, i + k) for k in range(1, edge))))
 
         places = F.filter(F.transform(inner, lambda _, i: i), lambda i: is_anchor(i, i))
-        return F.transform(places, lambda i: F.xxhash64(*(F.get(inner, i + k) for k in (0, 2, edge))))
+        return F.transform(places, lambda i: anchor(i, F.xxhash64(*(F.get(inner, i + k) for k in (0, 2, edge)))))
 
     def of_words(hashes: Column) -> Column:
         inner = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
         found = _bound(inner, chosen)
-        return _bound(found, lambda a: F.when((F.size(a) == 0) & (F.size(hashes) > 0), F.array(F.xxhash64(hashes))).otherwise(F.array_distinct(a)))
+        return _bound(found, lambda a: F.when((F.size(a) == 0) & (F.size(hashes) > 0), F.array(anchor(F.lit(0), F.xxhash64(hashes)))).otherwise(a))
 
     return _bound(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors among all anchors of two texts; 1 if neither has any."""
+    """Share of common hashes among all different hashes of two texts' anchors; 1 if neither has any."""
+    a, b = F.array_distinct(a["hash"]), F.array_distinct(b["hash"])
     common = F.size(F.array_intersect(a, b))
     total = F.size(a) + F.size(b) - common
     return F.when(total == 0, 1.0).otherwise(common / total)
 
 
 def written(found: Column) -> Column:
-    """Anchors as text: the upper half of each hash in hexadecimal, separated by spaces."""
-    return F.array_join(F.transform(found, lambda a: F.lower(F.hex(F.shiftrightunsigned(a, 32)))), " ")
-
+    """Anchors as text: place, a colon and the upper half of the hash in hexadecimal, separated by spaces."""
+    return F.array_join(F.transform(found, lambda a: F.concat(a["place"].cast("string"), F.lit(":"), F.lower(F.hex(F.shiftrightunsigned(a["hash"], 32))))), " ")
 
-def compare_with_next(documents: DataFrame) -> DataFrame:
-    """Fingerprint each text, the next text, and the text with its end replaced by the next one's start.
 
-    ``documents`` has doc_id and text; a null text counts as empty.  The next
-    document is the one with the next doc_id, equal ids in the order of their texts,
-    and the first follows the last.  The last floor(n / 2) of the text's n characters
-    are replaced by as many from the start of the next text, or all it has.
+def fingerprinted(rows: DataFrame, texts: tuple[str, ...] = ("text",)) -> DataFrame:
+    """Add the anchors of each text column, named like it with ``_anchors`` behind.
 
-    Result: doc_id, text, edited, anchors, edited_anchors, next_anchors.
+    Equal texts have equal anchors.  Anchors with equal hashes in two texts show where a
+    passage of one stands in the other.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    blocks = OrderedBlocks(texts, "doc_id", ("text",))
-    rows = blocks.rows.withColumn("anchors", anchors(F.col("text")))
-    for column in ("text", "anchors"):
-        rows = rows.withColumn(f"next_{column}", F.lead(column).over(blocks.window))
-    length = F.char_length("text")
-    half = F.floor(length / 2).cast("int")
-    # A table of one row is its own next document.
-    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring(F.coalesce("next_text", "text"), F.lit(1), half))
-    return rows.where("_own").withColumn("edited", edited).withColumn("edited_anchors", anchors(F.col("edited"))) \
-        .select("doc_id", "text", "edited", "anchors", "edited_anchors", F.coalesce("next_anchors", "anchors").alias("next_anchors"))
+    return rows.select("*", *(anchors(F.col(f"`{name}`")).alias(f"{name}_anchors") for name in texts))

@@ -11,8 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import bpe, identifiers, jaccard, language, main_text, packing, repetition, toxicity, warc
-from shelfwatch.llm import fingerprints as syncmers
+from shelfwatch.llm import bpe, exact_copies, identifiers, jaccard, language, main_text, packing, repetition, toxicity, warc
 from shelfwatch.llm.staging import fresh_dir
 
 
@@ -39,6 +38,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(_documents(spark, sf_dir), width=3, percent=90)
 
 
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with identical texts, and which document of each stays."""
+    return exact_copies.exact_copies(_documents(spark, sf_dir)).withColumnRenamed("digest", "text_sha256")
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
@@ -49,16 +53,6 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Anchors of every document and of an edited text, and how like they are."""
-    rows = syncmers.compare_with_next(_documents(spark, sf_dir))
-    return rows.select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        syncmers.written(F.col("anchors")).alias("fingerprint"), syncmers.written(F.col("edited_anchors")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-        syncmers.likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"))
-
-
 def _held_out() -> F.Column:
     """A fixed quarter of the documents, kept out of training."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2

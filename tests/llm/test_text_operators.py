@@ -8,6 +8,8 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from shelfwatch.llm import fingerprints, identifiers, jaccard, repetition
 
@@ -73,23 +75,44 @@ def test_near_duplicates(documents, texts, width, percent):
     assert sorted(map(tuple, got)) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-def test_fingerprints(documents, texts):
-    rows = {r.doc_id: r for r in fingerprints.compare_with_next(documents).collect()}
-    by_text = defaultdict(set)
-    for i, text in enumerate(texts):
-        text, following = text or "", texts[(i + 1) % len(texts)] or ""
-        assert rows[i].edited == text[:len(text) - len(text) // 2] + following[:len(text) // 2]
-        assert rows[i].next_anchors == rows[(i + 1) % len(texts)].anchors
-        assert bool(rows[i].anchors) == bool(WORD.search(text))
-        by_text[text].add(tuple(rows[i].anchors))
-    assert all(len(found) == 1 for found in by_text.values())
+def plain_anchors(text: str) -> list[tuple[int, int]]:
+    """Closed syncmers of five words, chosen by runs of two, with the hash functions of the operator."""
+    def chain(values):
+        out = 42
+        for v in values:
+            out = xxhash.xxh64_intdigest(v if isinstance(v, bytes) else v.to_bytes(8, "little"), out)
+        return out
 
+    hashes = [chain([w.encode()]) for w in WORD.findall(text)]
+    signed = lambda v: v - 2**64 if v >= 2**63 else v
+    inner = [chain(pair) for pair in zip(hashes, hashes[1:])]
+    found = []
+    for i in range(len(hashes) - 4):
+        window = [signed(v) for v in inner[i:i + 4]]
+        if min(window) in (window[0], window[-1]):
+            found.append((i, signed(chain((inner[i], inner[i + 2], inner[i + 3])))))
+    return found
 
-def test_anchors_do_not_depend_on_their_surroundings(spark):
+
+def test_fingerprints(documents, texts):
+    rows = fingerprints.fingerprinted(documents.withColumn("other", F.lower("text")), ("text", "other"))
+    like = fingerprints.likeness(F.col("text_anchors"), F.col("other_anchors")).alias("like")
+    for r in rows.select("*", like).collect():
+        want, other = plain_anchors(r.text or ""), plain_anchors((r.text or "").lower())
+        if want:
+            assert [tuple(a) for a in r.text_anchors] == want
+            a, b = {h for _, h in want}, {h for _, h in other}
+            assert r.like == pytest.approx(len(a & b) / len(a | b))
+        else:
+            assert len(r.text_anchors) == bool(WORD.search(r.text or ""))
+
+
+def test_anchors_locate_a_shared_passage(spark):
     passage = " ".join(f"w{k}" for k in range(60))
     rows = spark.createDataFrame([(f"{a} {passage} {b}",) for a, b in (("x", "y"), ("some other words before", "and behind it"))], "text string")
-    first, second = (set(r[0]) for r in rows.select(fingerprints.anchors(rows["text"])).collect())
-    assert len(first & second) >= 20
+    first, second = ({a["hash"]: a["place"] for a in r[0]} for r in rows.select(fingerprints.anchors(rows["text"])).collect())
+    shared = first.keys() & second.keys()
+    assert len(shared) >= 20 and {second[h] - first[h] for h in shared} == {3}
 
 
 PLAIN = {
@@ -146,9 +169,9 @@ def test_words_before_seeds_find_other_identifiers(spark):
 
 def test_empty_tables_and_null_ids(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.compare_with_next, identifiers.find_identifiers):
+    for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.fingerprinted, identifiers.find_identifiers):
         assert job(none).collect() == []
     rows = spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, None), (None, None)], "doc_id long, text string")
-    for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.compare_with_next, identifiers.find_identifiers):
+    for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.fingerprinted, identifiers.find_identifiers):
         assert job(rows).count() == 4
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in jaccard.near_duplicate_groups(rows).collect()) == [(0, 0, 0), (0, 2, 7), (7, 0, 7), (7, 2, 7)]
