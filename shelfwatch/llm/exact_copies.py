@@ -50,6 +50,8 @@ def exact_copies(documents: DataFrame, digest: Callable[[Column], Column] = lamb
     members = staged(signed.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")), "copy_members")
     places = members.select("digest", "salt").distinct().join(groups.where("text is null").drop("text"), "digest")
     found = members.join(places, ["digest", "salt"]).select("doc_id", "keep_id", "group_size", "digest")
-    by_text = signed.join(groups.where("text is not null"), ["digest", "text"]).select("doc_id", "keep_id", "group_size", "digest")
-    return found.unionByName(by_text).select(
+    different = groups.where("text is not null")
+    if not different.isEmpty():
+        found = found.unionByName(signed.join(different, ["digest", "text"]).select("doc_id", "keep_id", "group_size", "digest"))
+    return found.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
