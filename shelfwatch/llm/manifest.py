@@ -24,7 +24,7 @@ from shelfwatch.operators.reports import number_rows
 #: Children of a node.
 FAN = 16
 #: Nodes in a window: a multiple of FAN.
-BLOCK = FAN * 256
+BLOCK = FAN * 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
