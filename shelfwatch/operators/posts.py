@@ -7,7 +7,7 @@ flag, unseen posts are appended flagged new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
@@ -136,3 +136,25 @@ def approx_distinct_posts(history: DataFrame, lg_config_k: int = 14) -> DataFram
     return history.groupBy("page_url").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("post_url", lg_config_k)).alias("posts"))
+
+
+def post_cadence_alerts(history: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Weeks in which a page posted far more or far less than in the eight weeks before.
+
+    A post counts once, in the week of its earliest date.  A page's calendar has every
+    week from its first post to the last one over by the day of the latest report, also
+    weeks without posts.  Weeks start on Monday.  A week stands out if its posts are more
+    than ``factor`` times the median of the eight weeks before, or fewer than the median
+    divided by it; ``burst`` tells the first case.
+    """
+    dated = history.groupBy("page_url", "post_url").agg(F.min("post_date_refined").alias("day")).where("day is not null")
+    weekly = dated.groupBy("page_url", F.trunc("day", "week").alias("week_start")).agg(F.count("*").alias("posts"))
+    latest = history.agg(F.trunc(F.date_sub(F.to_date(F.max("report_time")), 7), "week").alias("last"))
+    weeks = weekly.groupBy("page_url").agg(F.min("week_start").alias("first")).withColumn("last", latest.scalar()).where("first <= last") \
+        .select("page_url", F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    calendar = weeks.join(weekly, ["page_url", "week_start"], "left").fillna(0, ["posts"])
+    before = F.array_sort(F.collect_list("posts").over(Window.partitionBy("page_url").orderBy("week_start").rowsBetween(-8, -1)))
+    judged = calendar.withColumn("_before", before).where(F.size("_before") == 8) \
+        .withColumn("median", (F.get("_before", 3) + F.get("_before", 4)) / 2)
+    burst = F.col("posts") > factor * F.col("median")
+    return judged.where(burst | (F.col("posts") < F.col("median") / factor)).select("page_url", "week_start", "posts", "median", burst.alias("burst"))

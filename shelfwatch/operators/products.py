@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions import text
 from shelfwatch.functions.amounts import with_amount
 from shelfwatch.operators.insights import run_index
 
@@ -127,3 +128,42 @@ def offer_depth_trend(snapshot: DataFrame) -> DataFrame:
     return products.groupBy("retailer", "brand", "snapshot_date").agg(
         F.count("*").alias("n_products"), F.count_if(F.col("ratio") < 1).alias("n_on_offer"),
         F.avg("ratio").alias("mean_ratio"), F.min("ratio").alias("deepest_ratio"))
+
+
+def stock_outs(grocery_cards: DataFrame, brand_list: DataFrame, sold_out: str = "Out of stock") -> DataFrame:
+    """Products of each retailer, run and own brand, and how many of them can't be bought.
+
+    A product, a title and its size text, is sold out if the buy button of all its cards
+    in the run says ``sold_out``, in any letter case.  Cards without a button can be bought.
+    """
+    gone = F.coalesce(F.lower(text.strip_ws(F.col("buy_text"))) == sold_out.lower(), F.lit(False))
+    products = grocery_cards.where("title is not null and title <> ''").groupBy("retailer", "snapshot_date", "title", "quantity").agg(F.bool_and(gone).alias("gone"))
+    return text.with_brand(products, F.col("title"), brand_list).groupBy("retailer", "snapshot_date", "brand") \
+        .agg(F.count("*").alias("n_products"), F.count_if("gone").alias("n_sold_out"))
+
+
+def keyword_rank_changes(cards: DataFrame, brand_list: DataFrame) -> DataFrame:
+    """Each product's best place in a search, and its place in the run before.
+
+    ``cards`` has retailer, keyword, snapshot_date, title, basepack, grammage and position.
+    Runs of a retailer and keyword are the dates with cards.  A product of either of two
+    consecutive runs has a row.  Own brands come first; a product whose titles name
+    several has the one of the highest priority.
+    """
+    search, product = ["retailer", "keyword"], ["basepack", "grammage"]
+    branded = text.with_brand(cards.where("title is not null and title <> ''"), F.col("title"), brand_list)
+    priorities = brand_list.select("brand", "priority")
+    best = branded.join(priorities, "brand", "left").groupBy(*search, "snapshot_date", *product).agg(
+        F.min("position").cast("int").alias("position"), F.max(F.struct("priority", "brand")).alias("brand"))
+    w = Window.partitionBy(*search).orderBy("snapshot_date")
+    runs = best.select(*search, "snapshot_date").distinct() \
+        .withColumn("before", F.lag("snapshot_date").over(w)).withColumn("after", F.lead("snapshot_date").over(w))
+    rows = best.join(runs, [*search, "snapshot_date"])
+    none = F.lit(None).cast("int")
+    # Each row takes part in two comparisons: with the run before and with the one after.
+    now = rows.where("before is not null").select(*search, F.col("before").alias("from_date"), F.col("snapshot_date").alias("to_date"), *product, "brand", none.alias("prev_position"), "position")
+    then = rows.where("after is not null").select(*search, F.col("snapshot_date").alias("from_date"), F.col("after").alias("to_date"), *product, "brand", F.col("position").alias("prev_position"), none.alias("position"))
+    both = now.unionByName(then).groupBy(*search, "from_date", "to_date", *product).agg(
+        F.max("brand")["brand"].alias("brand"), F.max("prev_position").alias("prev_position"), F.max("position").alias("position"))
+    return both.select(*search, "from_date", "to_date", *product, "brand", "prev_position", "position", (F.col("position") - F.col("prev_position")).alias("move")) \
+        .orderBy(F.col("brand").isNull(), *search, "to_date", "position")

@@ -122,6 +122,11 @@ def page_post_activity(spark: SparkSession, root: str) -> DataFrame:
     return posts.page_post_activity(Tables(spark, root).post_sheet)
 
 
+def post_cadence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a page posted far more or less than its median."""
+    return posts.post_cadence_alerts(Tables(spark, root).post_sheet)
+
+
 def approx_distinct_posts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and estimated distinct posts per page in the stored history."""
     return posts.approx_distinct_posts(Tables(spark, root).post_sheet)

@@ -4,8 +4,8 @@ Social page polls are read as a stream.  Every micro-batch applies its polls,
 in capture id order, to the post history and writes the result as history
 version ``batch_id + 1``; a retried batch reads the latest version below its
 own, so it recomputes the same version and never loses its alerts.  Digests, one
-for each poll that adds posts, go to the outbox under run ``batch-<id>``, replaced
-on retry.
+for each poll that adds posts, are stored under the batch and go to the outbox under
+run ``batch-<id>``; a retry replaces both.
 
 Applying a batch's polls one after another is done as one set operation: a
 post key (text, resolved date, page) not yet in the history is added by the
@@ -27,6 +27,11 @@ from shelfwatch.sources import sinks
 from shelfwatch.sources.tables import Tables, stream_table
 
 
+ALERTS = ("capture_id long, page_url string, captured_at timestamp_ntz, page string, item_count long, "
+          "headlines array<string>, body_html string")
+ALERT_COLUMNS = ["capture_id", "page_url", "captured_at", "page", "item_count", "headlines", "body_html"]
+
+
 def apply_polls(history: DataFrame, polls: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New history after applying ``polls`` (social captures) in capture id order.
 
@@ -64,7 +69,11 @@ def monitor_batch(spark: SparkSession, initial: DataFrame, base: str, outbox: st
         try:
             new_history, digest_rows = apply_polls(history, polls, records)
             sinks.sink_post_history(new_history, f"{base}/history", batch_id + 1)
-            digests = posts.poll_digests(digest_rows, extract.page_profile(records))
+            profiles = extract.page_profile(records)
+            digests = posts.poll_digests(digest_rows, profiles).join(profiles.select("capture_id", "captured_at"), "capture_id", "left")
+            alerts = f"{base}/alerts/batch_id={batch_id}"
+            sinks.replace_table(digests.select(*ALERT_COLUMNS), alerts)
+            digests = spark.read.schema(ALERTS).parquet(alerts)
             topic = F.concat("page_url", F.lit(" poll "), F.col("capture_id").cast("string"))
             sinks.sink_outbox(post_messages(digests, topic), outbox, f"batch-{batch_id}")
         finally:
@@ -89,3 +98,18 @@ def stream_post_monitor(spark: SparkSession, root: str) -> DataFrame:
     base = dataset_dir(spark, root, "stream_posts")
     return run_post_monitor(spark, stream_table(spark, root, "social_pages"), t.post_sheet, base,
                             f"{base}/outbox", f"{base}/checkpoint")
+
+
+def stream_post_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The messages of the continuous post monitor: one for each poll that found new posts."""
+    t = Tables(spark, root)
+    base = dataset_dir(spark, root, "stream_alerts")
+    run_post_monitor(spark, stream_table(spark, root, "social_pages"), t.post_sheet, base, f"{base}/outbox", f"{base}/checkpoint")
+    return read_alerts(spark, base)
+
+
+def read_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """All messages that a post monitor has stored in its folder."""
+    if not sinks.history_versions(spark, f"{base}/history"):
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(ALERTS).parquet(f"{base}/alerts").select(*ALERT_COLUMNS)

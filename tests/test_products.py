@@ -143,3 +143,53 @@ def test_offer_depth_trend(snapshot, listings):
         own = list(ratios[r.retailer, r.brand, r.snapshot_date].values())
         assert (r.n_products, r.n_on_offer) == (len(own), sum(x < 1 for x in own))
         assert (r.mean_ratio, r.deepest_ratio) == (pytest.approx(sum(own) / len(own)), pytest.approx(min(own)))
+
+
+BRANDS = [(1, "Glow"), (2, "Zest"), (3, "Soft")]
+
+
+def brand_of(title):
+    named = [p for p, b in BRANDS if b.lower() + " " in title.lower()]
+    return max(named, default=None)
+
+
+def test_stock_outs(spark):
+    pick = random.Random(2)
+    buttons = ["Out of stock", " OUT of Stock ", "Add", None, ""]
+    rows = [("r1", pick.choice(RUNS), pick.choice(["Glow bar", "Zest Soft bar", "bar", "", None]), pick.choice(["1 kg", None]), pick.choices(buttons, [5, 5, 1, 1, 1])[0]) for _ in range(60)]
+    cards = spark.createDataFrame(rows, "retailer string, snapshot_date date, title string, quantity string, buy_text string")
+    gone = defaultdict(list)
+    for _, day, title, quantity, button in rows:
+        if title:
+            gone[day, title, quantity].append((button or "").strip().lower() == "out of stock")
+    want = defaultdict(lambda: [0, 0])
+    for (day, title, _), marks in gone.items():
+        counts = want[day, dict(BRANDS).get(brand_of(title))]
+        counts[0] += 1
+        counts[1] += all(marks)
+    got = products.stock_outs(cards, spark.createDataFrame(BRANDS, "priority int, brand string")).collect()
+    assert {(r.snapshot_date, r.brand): [r.n_products, r.n_sold_out] for r in got} == want and sum(n for _, n in want.values()) > 0
+
+
+def test_keyword_rank_changes(spark):
+    pick = random.Random(5)
+    rows = [("r1", pick.choice(["soap", "Soap"]), pick.choice(RUNS), pick.choice(["Glow bar", "Zest bar", "Zest Soft bar", "bar", "", None]), pick.choice(["bar", "big bar"]),
+             pick.choice(["1 kg", None]), pick.randrange(1, 50)) for _ in range(70)]
+    cards = spark.createDataFrame(rows, "retailer string, keyword string, snapshot_date date, title string, basepack string, grammage string, position int")
+    places, named = defaultdict(lambda: defaultdict(dict)), {}
+    for _, keyword, day, title, *product, position in rows:
+        if title:
+            product = tuple(product)
+            places[keyword][day][product] = min(position, places[keyword][day].get(product, 99))
+            named[keyword, day, product] = max(brand_of(title) or 0, named.get((keyword, day, product), 0))
+    want = set()
+    for keyword, days in places.items():
+        for a, b in zip(sorted(days), sorted(days)[1:]):
+            for product in days[a].keys() | days[b].keys():
+                old, new = days[a].get(product), days[b].get(product)
+                brand = max(named.get((keyword, day, product), 0) for day in (a, b))
+                want.add(("r1", keyword, a, b, *product, dict(BRANDS).get(brand), old, new, new - old if old and new else None))
+    got = list(map(tuple, products.keyword_rank_changes(cards, spark.createDataFrame(BRANDS, "priority int, brand string")).collect()))
+    assert set(got) == want and len(got) == len(want)
+    brands = [r[6] for r in got]
+    assert None not in brands[:len(brands) - brands.count(None)]

@@ -17,7 +17,7 @@ from shelfwatch import schemas
 from shelfwatch.operators import extract, posts
 from shelfwatch.plans import common
 from shelfwatch.sources.tables import Tables
-from shelfwatch.streaming.post_monitor import run_post_monitor
+from shelfwatch.streaming.post_monitor import read_alerts, run_post_monitor
 from shelfwatch.streaming.snapshots import run_snapshot_stream
 
 
@@ -88,6 +88,9 @@ def test_post_stream_matches_poll_by_poll(spark, tmp_path):
         alerts = spark.read.parquet(str(base / "outbox")).select("topic", "item_count")
         assert sorted(map(tuple, alerts.collect())) == [
             ("pa poll 1", 1), ("pa poll 3", 3), ("pa poll 7", 2), ("pb poll 2", 1), ("pb poll 6", 2)], label
+        stored = sorted((r.capture_id, r.captured_at, r.page, r.headlines) for r in read_alerts(spark, str(base / "state")).collect())
+        assert stored == [(i, POLLS[i - 1][2], "Acme", texts) for i, texts in (
+            (1, ["two\n"]), (2, ["seven\n"]), (3, ["one\n", "three\n", "three\n"]), (6, ["eight\n", "nine\n"]), (7, ["four\n", "one\n"]))], label
 
 
 def test_post_stream_restart_and_retry_outbox(spark, tmp_path):
