@@ -3,8 +3,8 @@
 A record is an element matching a selector; each field is the text or an
 attribute of the first descendant matching the field's selector.  This is the
 only Python that runs inside Spark tasks: ``extract_arrow_batches`` is handed
-to ``DataFrame.mapInArrow`` and parses each document of an Arrow batch with
-the standard library's event parser, keeping a stack of open elements.
+to ``DataFrame.mapInArrow`` and parses each document of an Arrow batch, keeping a
+stack of open elements.
 
 Matching follows the common HTML-soup rules: a one-word class matches any of
 an element's classes, a class with spaces must equal the whole attribute,
@@ -19,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 import re
 from html import unescape
-from html.parser import HTMLParser
 from typing import Iterable, Iterator
 
 import pyarrow as pa
@@ -278,31 +277,14 @@ class _Builder:
         return self.records
 
 
-class _StdlibTokenizer(HTMLParser):
-    """Feeds a builder from the standard library's event parser."""
-
-    def __init__(self, builder: _Builder):
-        super().__init__(convert_charrefs=True)
-        self.builder = builder
-
-    def handle_starttag(self, tag, attrs):
-        self.builder.start(tag, {k: ("" if v is None else v) for k, v in attrs})
-
-    def handle_endtag(self, tag):
-        self.builder.end(tag)
-
-    def handle_data(self, data):
-        self.builder.data(data)
-
-
 # One pass over a document: comments, declarations, end tags and start tags
 # (quoted attribute values may hold '>'); text is what lies between matches.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<![^>]*>"
-    r"|<\?[^>]*>"
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<![^<>]*>"
+    r"|<\?[^<>]*>"
+    r"|</([a-zA-Z][^\s/<>]*+)[^<>]*+>"
+    r"|<([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>]++)*+)>",
     re.S)
 _ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW_TEXT = {name: re.compile(r"</%s(?=[\s/>])" % name, re.I) for name in ("script", "style")}
@@ -334,7 +316,7 @@ def _attributes(text: str) -> dict:
 _OPEN_VALUE = re.compile(r"""=\s*[^\s"'][^\s]*/\Z""")
 
 
-def _regex_tokenize(doc: str, builder: _Builder) -> None:
+def _tokenize(doc: str, builder: _Builder) -> None:
     """Feed a builder by scanning the document with compiled regular expressions.
 
     Text is only sliced and decoded while some field is capturing it.
@@ -367,21 +349,14 @@ def _regex_tokenize(doc: str, builder: _Builder) -> None:
         builder.data(_decoded(doc[pos:]))
 
 
-def extract(html: str, specs: tuple, tokenizer: str = "regex") -> list:
+def extract(html: str, specs: tuple) -> list:
     """All records of ``specs`` in one document, in document order of their start tags.
 
     Returns ``(spec_index, card_idx, values)`` triples; ``card_idx`` counts from 1
-    per spec.  ``tokenizer`` is "regex" (fast) or "stdlib" (the standard
-    library's event parser); both give the same records on well-formed pages.
-    Malformed markup is no error: unclosed elements end with the document.
+    per spec.  Malformed markup is no error: unclosed elements end with the document.
     """
     builder = _Builder(specs)
-    if tokenizer == "stdlib":
-        parser = _StdlibTokenizer(builder)
-        parser.feed(html)
-        parser.close()
-    else:
-        _regex_tokenize(html, builder)
+    _tokenize(html, builder)
     records = builder.finish()
     return [(r.spec_idx, r.card_idx, r.values) for r in records]
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from event_parser import extract_by_events
 from shelfwatch.functions.html import Field, RecordSpec, css, extract
 from shelfwatch.operators import extract as ex
 
@@ -194,8 +195,8 @@ def test_both_tokenizers_agree_on_every_page(data_dir):
             docs = pq.read_table(f"{data_dir / folder}/{table}.parquet", columns=["html"]).column(0).to_pylist()
             for doc in docs:
                 if doc:
-                    assert extract(doc, specs) == extract(doc, specs, tokenizer="stdlib")
+                    assert extract(doc, specs) == extract_by_events(doc, specs)
     spec = (RecordSpec("li", css("li"), (Field("text", css(None)),)),)
     for doc in pq.read_table(f"{data_dir / 'sf0.01'}/pages.parquet", columns=["html"]).column(0).to_pylist():
         if doc:
-            assert extract(doc, spec) == extract(doc, spec, tokenizer="stdlib")
+            assert extract(doc, spec) == extract_by_events(doc, spec)

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from event_parser import extract_by_events
 from shelfwatch.functions import dates, text
 
 
@@ -168,4 +169,16 @@ def test_edges_of_labels_prices_and_attributes(spark):
     got = row.select(dates.resolve_post_date(row["label"], row["at"]), text._money(row["price"])).first()
     assert tuple(got) == ((dt.datetime(2026, 9, 1, 6) - dt.timedelta(seconds=1_000_000_000)).date(), None)
     page = "<div role=article><strong>Acme</strong><a class=when href=http://x/>5 h</a></div>"
-    assert extract(page, SOCIAL_SPECS) == extract(page, SOCIAL_SPECS, "stdlib")
+    assert extract(page, SOCIAL_SPECS) == extract_by_events(page, SOCIAL_SPECS)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "</a ", "<!x ", "<?x ", '<a b="', "<a b='c ", '<a b=">" ', "<a"])
+def test_unclosed_tags_take_linear_time(piece):
+    from time import perf_counter
+
+    from shelfwatch.functions.html import extract
+    from shelfwatch.operators.extract import SOCIAL_SPECS
+
+    start = perf_counter()
+    extract(piece * 100_000, SOCIAL_SPECS)
+    assert perf_counter() - start < 3
