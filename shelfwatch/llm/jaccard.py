@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,10 @@ from shelfwatch.llm.components import connected_components
 from shelfwatch.llm.staging import staged
 from shelfwatch.llm.words import mix, shingle_sets
 
-#: Counters of the rarity table: one byte each when broadcast.
-RARITY_BITS = 20
+#: Counters of the rarity table: one byte each when broadcast, 16 MB in all.
+RARITY_BITS = 24
+#: Parts in which tasks hand on their counters.
+PART_BITS = 10
 #: Tables of so many bits, hashed, say which shingles several texts have and which texts
 #: take part in a comparison.  What they let through wrongly is sorted out by the joins.
 SLOT_BITS = 24
@@ -47,7 +50,7 @@ ORDERS = (1, 2, 3)
 #: Bins of a set's sketch, one byte each.
 SKETCH_BITS = 7
 
-SIGNATURE = "doc_id {id}, n_shingles long, set_key binary, sketch binary, bins array<int>, counts array<int>"
+SIGNATURE = "doc_id {id}, n_shingles long, set_key binary, sketch binary, part int, counts binary"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -70,8 +73,8 @@ def _sketch(shingles: np.ndarray) -> bytes:
 
 
 def signatures(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Each text's set size, key and sketch, then the partition's shingle counts."""
-    counts = np.zeros(1 << RARITY_BITS, np.int32)
+    """Each text's set size, key and sketch, then the partition's shingle counts, compressed in parts."""
+    counts = np.zeros(1 << RARITY_BITS, np.uint32)
     for batch in batches:
         sizes, keys, sketches = [], [], []
         for shingles in shingle_sets(_texts(batch), width):
@@ -79,12 +82,25 @@ def signatures(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema)
             keys.append(_set_key(shingles) if len(shingles) else None)
             sketches.append(_sketch(shingles) if len(shingles) else None)
             np.add.at(counts, _bins(shingles), 1)
-        none = pa.nulls(len(sizes), schema.field("bins").type)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()), none, none], schema=schema)
-    for part in np.array_split(np.flatnonzero(counts), 16):
-        if len(part):
-            arrays = [pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (part, counts[part])]
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, schema.field("doc_id").type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), *arrays], schema=schema)
+        none = [pa.nulls(len(sizes), schema.field(name).type) for name in ("part", "counts")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()), *none], schema=schema)
+    parts = counts.reshape(1 << PART_BITS, -1)
+    used = np.flatnonzero(parts.any(axis=1))
+    none = [pa.nulls(len(used), schema.field(name).type) for name in ("doc_id", "n_shingles", "set_key", "sketch")]
+    # The first bytes of all counters come first, then the second ones: most of the rest is zero.
+    packed = pa.array([compress(parts[k].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for k in used], pa.binary())
+    yield pa.RecordBatch.from_arrays([*none, pa.array(used.astype(np.int32)), packed], schema=schema)
+
+
+def merged_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Magnitudes, in quarters of a doubling, of the sums of all tasks' counts for each part in the partition."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts")):
+            counts = np.frombuffer(decompress(packed.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+            totals[part] = totals.get(part, 0) + counts.astype(np.int64)
+    magnitudes = [np.round(4 * np.log2(total + 1)).astype(np.uint8).tobytes() for total in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(magnitudes, pa.binary())], names=["part", "counts"])
 
 
 def prefix(shingles: np.ndarray, rarity: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -92,7 +108,7 @@ def prefix(shingles: np.ndarray, rarity: np.ndarray, order: int, percent: int) -
     length = len(shingles) - -(-percent * len(shingles) // 100) + 1
     rank = mix(shingles, order)
     if order != ORDERS[-1]:
-        rank = (rarity[_bins(shingles)].astype(np.uint64) << np.uint64(58)) | (rank >> np.uint64(6))
+        rank = (rarity[_bins(shingles)].astype(np.uint64) << np.uint64(56)) | (rank >> np.uint64(8))
     if length < len(shingles):
         first = np.argpartition(rank, length - 1)[:length]
         return shingles[first[np.argsort(rank[first])]]
@@ -138,9 +154,8 @@ def prefix_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int, rar
 def member_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity, members) -> Iterator[pa.RecordBatch]:
     """Shingles, and prefixes under the further orders, of texts that take part in a comparison.
 
-    Half of each shingle's 64 bits halves what is moved.  Two different shingles of a
-    pair agree in them with a chance of one in four billion, which can add to the common
-    shingles but never take away, so no link is lost.
+    Prefixes have half of each shingle's 64 bits.  They only need to show common ones, and
+    equal shingles have equal halves.
     """
     for batch in batches:
         wanted = np.array(batch.column("slot").to_pylist(), np.int64)
@@ -148,9 +163,9 @@ def member_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, rar
         rows = [s for s in shingle_sets(_texts(batch), width) if len(s)]
         for first in range(0, len(rows), 500):
             part = rows[first:first + 500]
-            lists = [part, *([prefix(s, rarity.value, order, percent) for s in part] for order in ORDERS[1:])]
+            prefixes = [[prefix(s, rarity.value, order, percent).astype(np.uint32).view(np.int32) for s in part] for order in ORDERS[1:]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) for s in part], pa.binary()), *(pa.array([s.astype(np.uint32).view(np.int32) for s in x], pa.list_(pa.int32())) for x in lists)],
+                [pa.array([_set_key(s) for s in part], pa.binary()), pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64())), *(pa.array(x, pa.list_(pa.int32())) for x in prefixes)],
                 names=["set_key", "shingles", "second", "third"])
 
 
@@ -178,9 +193,11 @@ def _collected(table: DataFrame, size: int, kind: type) -> np.ndarray:
 
 def _rarity(rows: DataFrame) -> np.ndarray:
     """Magnitude of the count in each of the table's fixed number of counters."""
-    counts = rows.where("bins is not null").select(F.explode(F.arrays_zip("bins", "counts")).alias("c")) \
-        .groupBy("c.bins").agg(F.sum("c.counts").alias("n")).select(F.col("bins").cast("long"), F.ceil(F.log2("n")).cast("long").alias("n"))
-    return _collected(counts, 1 << RARITY_BITS, np.uint8)
+    table = np.zeros((1 << PART_BITS, 1 << (RARITY_BITS - PART_BITS)), np.uint8)
+    counts = rows.where("part is not null").select("part", "counts").repartition("part").mapInArrow(merged_counts, "part int, counts binary")
+    for part, magnitudes in counts.toLocalIterator():
+        table[part] = np.frombuffer(magnitudes, np.uint8)
+    return table.reshape(-1)
 
 
 def _slot(column: str) -> F.Column:
@@ -230,7 +247,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     rows = staged(texts.mapInArrow(partial(signatures, width=width, schema=to_arrow_schema(schema)), schema), "signatures")
     rarity = spark.sparkContext.broadcast(_rarity(rows))
-    signed = rows.where("bins is null").select("doc_id", "n_shingles", "set_key")
+    signed = rows.where("part is null").select("doc_id", "n_shingles", "set_key")
     classes = staged(rows.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "classes")
 
@@ -258,7 +275,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         bits = spark.sparkContext.broadcast(_bit_table(slots))
         sets = texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(
             partial(member_sets, width=width, percent=percent, rarity=rarity, members=bits),
-            "set_key binary, shingles array<int>, second array<int>, third array<int>")
+            "set_key binary, shingles array<long>, second array<int>, third array<int>")
         return staged(_links(pairs, staged(sets.dropDuplicates(["set_key"]), "member_sets")), "pair_links")
 
     pivot_links = compared(first)
