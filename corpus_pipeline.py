@@ -19,20 +19,27 @@ from shelfwatch.llm.staging import staged
 TOXIC_FROM = 0.3
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that added columns can't clash with the row's own."""
-    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+def _renamed(docs: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """The documents with numbered columns, text aside, so that added columns can't clash with their own."""
+    names = tuple(c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns))
+    return docs.toDF(*names), names
+
+
+def _named_back(rows: DataFrame, docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return rows.select(*(F.col(name).alias(c) for name, c in zip(names, docs.columns)))
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
-    return repetition.repetition_rules(_whole_rows(docs), ("row",)).where("kept").select("row.*")
+    """Drop documents that are too short or repeat themselves; those with a null or empty text are too short."""
+    rows, names = _renamed(docs)
+    return _named_back(repetition.repetition_rules(rows, names).where("kept"), docs, names)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a lexicon learned from the labelled ones finds toxic."""
+    """Drop documents that a lexicon learned from the labelled ones finds toxic; null and empty texts stay."""
+    rows, names = _renamed(docs)
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(_whole_rows(docs), model, ("row",)).where(F.col("score") < TOXIC_FROM).select("row.*")
+    return _named_back(toxicity.score_toxicity(rows, model, names).where(F.col("score") < TOXIC_FROM), docs, names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,15 +53,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the kind of data in place of each piece of personal data."""
-    found = identifiers.find_identifiers(_whole_rows(docs))
-    clean = found.select("row", identifiers.masked(F.col("text"), F.concat("base", "found")).alias("clean"))
-    changed = {"text": F.col("clean"), "n_chars": F.char_length("clean").cast("long")}
-    return clean.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+    """Put the kind of data in place of each piece of personal data, and count the characters again; null texts stay null."""
+    rows, names = _renamed(docs)
+    found = identifiers.find_identifiers(rows)
+    clean = _named_back(found.withColumn("text", identifiers.masked(F.col("text"), F.concat("base", "found"))), docs, names)
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents in training sequences of 4096 tokens."""
+    """Places of all documents in training sequences of 4096 tokens; a null or empty text is one end mark."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

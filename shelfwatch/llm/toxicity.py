@@ -41,6 +41,8 @@ MIN_SHARE = 0.02
 #: The least weight, a natural logarithm of odds.
 MIN_WEIGHT = 2.5
 MAX_ENTRIES = 5_000
+#: Pairs of an entry and a word before it that a task collects before it hands them on.
+MOST_HELD = 100_000
 
 
 class ToxicityModel(NamedTuple):
@@ -76,18 +78,26 @@ def _features(words: set[str]) -> Iterator[str]:
 
 
 def _count_toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with each entry, and the words that stand before it."""
+    """Texts with each entry, and the words that stand before it; what has been found is handed on now and then."""
     counts: Counter[str] = Counter()
     contexts: set[tuple[str, str]] = set()
+
+    def found() -> Iterator[pa.RecordBatch]:
+        for rows in ([(entry, None, n) for entry, n in counts.items()], [(entry, before, 0) for entry, before in contexts]):
+            names, before, n = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(before, pa.string()), pa.array(n, pa.int64())], names=["entry", "before", "n"])
+        counts.clear()
+        contexts.clear()
+
     for batch in batches:
         for text in batch.column("text").to_pylist():
             words = fold(text).split()
             entries = {word: list(_features({word})) for word in set(words)}
             counts.update({entry for found in entries.values() for entry in found})
             contexts.update((entry, before) for before, word in set(zip(["", *words], words)) for entry in entries[word])
-    for rows in ([(entry, None, n) for entry, n in counts.items()], [(entry, before, 0) for entry, before in contexts]):
-        names, before, n = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(before, pa.string()), pa.array(n, pa.int64())], names=["entry", "before", "n"])
+            if len(contexts) > MOST_HELD:
+                yield from found()
+    yield from found()
 
 
 def _count_wanted(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
