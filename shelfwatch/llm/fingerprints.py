@@ -11,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.columns import bound
+
 SPAN = 5
 INNER = 2
 SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
-def _bound(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def anchors(text: Column) -> Column:
     """The text's anchors in order: an array of structs of place, the number of its first word from 0, and hash.
 
@@ -44,10 +41,10 @@ def anchors(text: Column) -> Column:
 
     def of_words(hashes: Column) -> Column:
         inner = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
-        found = _bound(inner, chosen)
-        return _bound(found, lambda a: F.when((F.size(a) == 0) & (F.size(hashes) > 0), F.array(anchor(F.lit(0), F.xxhash64(hashes)))).otherwise(a))
+        found = bound(inner, chosen)
+        return bound(found, lambda a: F.when((F.size(a) == 0) & (F.size(hashes) > 0), F.array(anchor(F.lit(0), F.xxhash64(hashes)))).otherwise(a))
 
-    return _bound(F.transform(words, lambda w: F.xxhash64(w)), of_words)
+    return bound(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
 
 def likeness(a: Column, b: Column) -> Column:

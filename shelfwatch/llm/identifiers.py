@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.columns import blocks, bound, states_before
 from shelfwatch.llm.staging import staged
 
 EMAIL, IP, CARD, PHONE, FOUND = "email", "ip", "card", "phone", "found"
@@ -75,8 +76,17 @@ def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(F.concat(state["spans"], F.array(span)).alias("spans"), end.alias("at"))
 
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct(span["kind"].alias("kind"), (span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"].alias("value"))
+
+    def joined(found: Column) -> Column:
+        starts = states_before(found, lambda at, block: at + block["at"])
+        return bound(starts, lambda by: F.flatten(F.transform(found, lambda block, k: F.transform(block["spans"], lambda s: moved(s, F.get(by, k))))))
+
+    # Places are counted within blocks first, and then from the start.
     pairs = F.filter(F.arrays_zip(whole.alias("value"), between.alias("gap")), lambda p: p["value"].isNotNull())
-    return F.aggregate(pairs, F.struct(empty.alias("spans"), F.lit(0).alias("at")), add, lambda state: state["spans"])
+    start = F.struct(empty.alias("spans"), F.lit(0).alias("at"))
+    return bound(pairs, lambda all_pairs: bound(F.transform(blocks(all_pairs), lambda block: F.aggregate(block, start, add)), joined))
 
 
 def _luhn(digits: Column) -> Column:
@@ -232,13 +242,24 @@ def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one, named by the first."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(state: Column, s: Column) -> Column:
-        overlaps = s["start"] < state["at"]
-        kept = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.when(overlaps, state["parts"]).otherwise(F.concat(state["parts"], F.array(F.concat(kept, F.lit("<"), s["kind"], F.lit(">"))))).alias("parts"),
-            F.greatest(state["at"], s["end"]).alias("at"))
+    def block_text(block: Column, first: Column, last: Column) -> Column:
+        """The masked text from ``first``, where the blocks before have ended, to ``last``."""
+        def replaced(own: Column) -> Column:
+            def add(state: Column, s: Column) -> Column:
+                kept = F.substring(own, state["at"] - first + 1, s["start"] - state["at"])
+                part = F.concat(kept, F.lit("<"), s["kind"], F.lit(">"))
+                return F.struct(F.when(s["start"] < state["at"], state["parts"]).otherwise(F.concat(state["parts"], F.array(part))).alias("parts"),
+                                F.greatest(state["at"], s["end"]).alias("at"))
+
+            start = F.struct(F.array().cast("array<string>").alias("parts"), first.alias("at"))
+            return F.aggregate(block, start, add, lambda state: F.array_join(state["parts"], ""))
+
+        return bound(F.substring(text, first + 1, last - first), replaced)
+
+    def joined(parts: Column) -> Column:
+        ends = states_before(parts, lambda at, block: F.greatest(at, F.array_max(block["end"])))
+        return bound(ends, lambda at: F.concat(
+            F.array_join(F.transform(parts, lambda block, k: block_text(block, F.get(at, k), F.get(at, k + 1))), ""),
+            F.substring(text, F.element_at(at, -1) + 1, F.char_length(text))))
 
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-    joined = F.aggregate(ordered, start, add, lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(ordered, lambda spans: bound(blocks(spans), joined))).otherwise(text)

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 class LanguageModel(NamedTuple):
     languages: list[str]
-    log_probs: np.ndarray  # n-gram x language
+    log_probs: np.ndarray  # n-gram x language, and zeros past the last n-gram
     log_priors: np.ndarray
 
 
@@ -34,7 +34,9 @@ def _letters() -> np.ndarray:
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed two- and three-grams that end at each character, and where each text begins.
 
-    Letters are in lower case; all else counts as one kind of gap.
+    Letters are in lower case; all else counts as one kind of gap.  Two gaps precede each
+    text.  What ends there would reach into the text before, so it has the number past all
+    n-grams, which counts for nothing.
     """
     lowered = [f"  {t.lower()}" for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -45,7 +47,10 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     three = two.copy()
     three[1:] = codes[1:] + two[:-1] * np.uint32(0x85EBCA77)
     shift = np.uint32(32 - FEATURE_BITS)
-    return (two * np.uint32(0xC2B2AE3D)) >> shift, (three * np.uint32(0x27D4EB2F)) >> shift, starts
+    found = (two * np.uint32(0xC2B2AE3D)) >> shift, (three * np.uint32(0x27D4EB2F)) >> shift
+    for grams in found:
+        grams[starts] = grams[starts + 1] = 1 << FEATURE_BITS
+    return *found, starts
 
 
 def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -71,7 +76,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts_of[lang] = texts_of.get(lang, 0) + len(texts)
             for first, last in _slices(texts):
                 for grams in _grams(texts[first:last])[:2]:
-                    total += np.bincount(grams, minlength=1 << FEATURE_BITS)
+                    total += np.bincount(grams, minlength=(1 << FEATURE_BITS) + 1)[:-1]
     for lang, total in counts.items():
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([lang] * (len(used) + 1)), pa.array(np.append(used, -1)), pa.array(np.append(total[used], texts_of[lang]))],
@@ -93,7 +98,8 @@ def fit_languages(labelled: DataFrame, most: int = 20_000) -> LanguageModel:
         totals[grams["gram"], k] = grams["n"]
         texts[k] = own["n"][own["gram"] < 0].sum()
     smoothed = totals + 0.5
-    return LanguageModel(languages, np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32), np.log(texts / texts.sum()))
+    log_probs = np.vstack((np.log(smoothed / smoothed.sum(axis=0)), np.zeros(len(languages))))
+    return LanguageModel(languages, log_probs.astype(np.float32), np.log(texts / texts.sum()))
 
 
 def predict_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:

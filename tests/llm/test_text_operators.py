@@ -175,3 +175,14 @@ def test_empty_tables_and_null_ids(spark):
     for job in (repetition.repetition_rules, jaccard.near_duplicate_groups, fingerprints.fingerprinted, identifiers.find_identifiers):
         assert job(rows).count() == 4
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in jaccard.near_duplicate_groups(rows).collect()) == [(0, 0, 0), (0, 2, 7), (7, 0, 7), (7, 2, 7)]
+
+
+def test_many_identifiers_in_one_text(spark):
+    # A made-up log with an address in every line.
+    lines = [f"line {i} from 10.{i % 256}.{i // 256 % 256}.7 é" for i in range(60_000)]
+    rows = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    found = rows.withColumn("spans", identifiers.format_spans(F.col("text"), "ip")).withColumn("masked", identifiers.masked(F.col("text"), F.col("spans")))
+    row = found.select("spans", "masked").first()
+    want = [(m.start(), m.end()) for m in re.finditer(r"10[.][0-9.]+", "\n".join(lines))]
+    assert [(s.start, s.end) for s in row.spans] == want
+    assert row.masked == re.sub(r"10[.][0-9.]+", "<ip>", "\n".join(lines))

@@ -150,3 +150,30 @@ def test_pipeline_stages_keep_columns(spark, sf0001):
         assert 0.5 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_predictions_do_not_depend_on_other_texts(spark):
+    import math
+    from collections import defaultdict
+
+    # Made-up texts in two made-up languages.
+    rows = [("ab ba abba", "x"), ("zq qz zzq", "z"), ("ab!", "x"), ("q", "z")]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = ["xy", "ab", "zq", "a", "ba zq q", "q" * 50, "É"]
+    alone = [tuple(x[0] for x in language.predict_texts([t], model)) for t in texts]
+    for order in (texts, texts[::-1]):
+        assert dict(zip(order, zip(*language.predict_texts(order, model)))) == dict(zip(texts, alone))
+
+    def grams(text):
+        # Hashes tell n-grams apart as well as the n-grams themselves do, so few texts suffice.
+        text = "  " + "".join(c if c.isalpha() else " " for c in text.lower())
+        return [text[i - n + 1:i + 1] for i in range(2, len(text)) for n in (2, 3)]
+
+    counts = {lang: defaultdict(int) for lang in "xz"}
+    for text, lang in rows:
+        for g in grams(text):
+            counts[lang][g] += 1
+    for text, (name, score) in zip(texts, alone):
+        sums = {lang: sum(math.log((c[g] + 0.5) / (sum(c.values()) + 0.5 * 2**language.FEATURE_BITS)) for g in grams(text)) for lang, c in counts.items()}
+        assert score == pytest.approx(1 / sum(math.exp(v - max(sums.values())) for v in sums.values()), rel=1e-3)
+        assert len(set(sums.values())) == 1 or name == max(sums, key=sums.get)
