@@ -177,3 +177,9 @@ def test_predictions_do_not_depend_on_other_texts(spark):
         sums = {lang: sum(math.log((c[g] + 0.5) / (sum(c.values()) + 0.5 * 2**language.FEATURE_BITS)) for g in grams(text)) for lang, c in counts.items()}
         assert score == pytest.approx(1 / sum(math.exp(v - max(sums.values())) for v in sums.values()), rel=1e-3)
         assert len(set(sums.values())) == 1 or name == max(sums, key=sums.get)
+
+
+def test_article_text_stays_whatever_its_class_names_contain():
+    page = ('<body><div class="share-buttons">Share</div><article><p class="market-share">Half of it.</p><div class="notice-period">Two weeks.</div>'
+            '<div class="comments">First!</div></article></body>')
+    assert main_text.page_lines(page) == (["Half of it.", "Two weeks."], True)
