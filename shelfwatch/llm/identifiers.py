@@ -10,8 +10,8 @@ X1``.  Keys, which stands for both, and values form a graph:
 * a value is as sure as the surest key before it, and seeds are sure.
 
 After a few rounds of scoring, whatever follows a sure key is an identifier too, in
-any format.  Behind words it needs a digit or an at sign, as ordinary words follow there
-too.  Everything here is a DataFrame operation.
+any format.  Behind words it needs a digit or an at sign; other words there make the
+pattern less sure.  Everything here is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ NEEDS = {EMAIL: "@", IP: ".", CARD: None, PHONE: "+"}
 PART_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: A key, an assignment mark and a value.
-KEYED = r"(?<![\p{L}\p{N}_])[\p{L}_][\p{L}\p{N}_]{1,40}+\x20?[=:]\x20?[\x22']?[^\s\x22',;]++"
+KEYED = r"(?<![\p{L}\p{N}_])[\p{L}_][\p{L}\p{N}_]++\x20?[=:]\x20?[\x22']?[^\s\x22',;]++"
 KEY = r"^([\p{L}\p{N}_]+\x20?[=:])"
 KEY_AND_QUOTE = r"^([\p{L}\p{N}_]+\x20?[=:]\x20?[\x22']?)"
 #: A long value of both letters and digits, without words in it.
@@ -47,12 +47,8 @@ CREDENTIAL = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{16,}=*$"
 #: What running text consists of: numbers written with spaces, and words without the marks that open them.
 BETWEEN = r"\s+[(\[<\x22']*+"
 UNIT = r"(?:\+[0-9][\x20().0-9-]+[0-9]|[0-9](?:[\x20-]?[0-9]){12,}+|[^\s(\[<\x22']\S*)"
-CLOSING = r"[.,;:!?)\]>\x22']+$"
-#: Different seeds that words stand before to be a pattern, and their least share of all different
-#: values there.  Words with a smaller share are far from sure, and scoring them would take a row
-#: for nearly every pair of words.
-MIN_SEEDS = 2
-MIN_SEED_SHARE = 0.1
+#: Marks that don't belong to the value they follow.
+CLOSING = ".,;:!?)]>\"'"
 
 ROUNDS = 3
 #: Average certainty of a key's different values from which the key is trusted.
@@ -142,7 +138,7 @@ def worded_values(text: Column, patterns: Column) -> Column:
     def value_of(span: Column) -> Column:
         value = F.regexp_replace(span["value"], F.concat(F.lit("^"), lead), F.lit(""))
         start = span["end"] - F.char_length(value)
-        value = F.regexp_replace(value, CLOSING, "")
+        value = F.rtrim(value, F.lit(CLOSING))
         return F.struct(F.lit(FOUND).alias("kind"), start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"))
 
     return F.filter(F.transform(_matches(text, F.concat(lead, F.lit(UNIT)), FOUND), value_of), lambda s: s["value"].rlike("[0-9@]"))
@@ -153,44 +149,41 @@ def _is_seed(value: Column) -> Column:
         F.concat(*(format_spans(value, k) for k in KINDS)), lambda s: (s["start"] == 0) & (s["end"] == F.char_length(value)))
 
 
-def sure_keys(keyed: DataFrame) -> DataFrame:
-    """Keys that introduce identifiers, by the scores of the graph of keys and values.
-
-    ``keyed`` has key and value.  The result has one row per trusted key.
-    """
-    edges = staged(keyed.groupBy("key", "value").count()
-                   .select("key", "value", F.when(_is_seed(F.col("value")), 1.0).otherwise(0.0).alias("seed")), "keyed_values")
+def _scored(edges: DataFrame) -> DataFrame:
+    """Trusted keys among edges with key, value, seed (1 or 0) and plain, the number of other words behind the key."""
     values = edges.withColumn("score", F.col("seed"))
+
+    def keys() -> DataFrame:
+        return values.groupBy("key").agg(F.sum("score").alias("total"), (F.count("*") + F.max("plain")).alias("n"))
+
     for _ in range(ROUNDS):
-        keys = values.groupBy("key").agg(F.avg("score").alias("certainty"), F.count("*").alias("n"))
         # A key with few values says little, so its certainty counts less.
-        keys = keys.select("key", (F.col("certainty") * F.col("n") / (F.col("n") + 1)).alias("certainty"))
-        best = edges.join(keys, "key").groupBy("value").agg(F.max("certainty").alias("certainty"))
-        values = staged(edges.join(best, "value").select("key", "value", F.greatest("seed", "certainty").alias("score")), "value_scores")
-    return values.groupBy("key").agg(F.avg("score").alias("certainty"), F.count("*").alias("n")) \
-        .where((F.col("certainty") >= SURE) & (F.col("n") >= MIN_VALUES)).select("key")
+        best = edges.join(keys().select("key", (F.col("total") / (F.col("n") + 1)).alias("certainty")), "key") \
+            .groupBy("value").agg(F.max("certainty").alias("certainty"))
+        values = staged(edges.join(best, "value").select("key", "value", "plain", F.greatest("seed", "certainty").alias("score")), "value_scores")
+    return keys().where(F.col("total") >= SURE * F.col("n")).select("key")
 
 
 def _behind_words(documents: DataFrame) -> DataFrame:
-    """Values of running text behind the words before them that may be patterns, as text_hash, key and value.
+    """Each word or number of running text with the three words before it, as text_hash, before_1 to before_3 and value."""
+    units = documents.select(F.xxhash64("text").alias("text_hash"), F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("value"))
+    before = [F.concat(F.array(*[F.lit(None).cast("string")] * n), "value").alias(f"before_{n}") for n in (1, 2, 3)]
+    return units.select("text_hash", F.inline(F.arrays_zip("value", *before))).where("before_1 is not null and value is not null")
 
-    The key of a pattern of words begins with a space.
-    """
-    units = documents.select(F.xxhash64("text").alias("text_hash"), F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("unit"))
-    before = [F.concat(F.array(*[F.lit(None).cast("string")] * n), "unit").alias(f"before_{n}") for n in (1, 2, 3)]
-    rows = units.select("text_hash", F.inline(F.arrays_zip("unit", *before))).where("before_1 is not null and unit is not null") \
-        .withColumn("value", F.regexp_replace("unit", CLOSING, "")).where("value <> ''")
 
-    def keyed(values: DataFrame) -> DataFrame:
-        words = [F.lower(F.concat(*(part for k in range(n, 0, -1) for part in (F.lit(" "), F.col(f"before_{k}"))))) for n in (1, 2, 3)]
-        return values.select("text_hash", F.explode(F.array(*words)).alias("key"), "value").where("key is not null")
+def _by_words(values: DataFrame) -> DataFrame:
+    """The values once for each key of one to three words before them.  Such a key begins with a space."""
+    words = [F.lower(F.concat(*(part for k in range(n, 0, -1) for part in (F.lit(" "), F.col(f"before_{k}"))))) for n in (1, 2, 3)]
+    return values.select("text_hash", F.explode(F.array(*words)).alias("key"), F.rtrim("value", F.lit(CLOSING)).alias("value")) \
+        .where("key is not null and value <> ''")
+
 
-    seeds = rows.where(F.when(F.col("value").rlike("[0-9@]"), _is_seed(F.col("value"))).otherwise(False))
-    induced = staged(keyed(seeds).groupBy("key").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS), "induced_patterns")
-    # A rough count is enough to leave out words that seldom stand before a seed.
-    likely = staged(keyed(rows).join(induced, "key").groupBy("key").agg(F.approx_count_distinct("value", 0.2).alias("n"), F.max("seeds").alias("seeds"))
-                    .where(F.col("seeds") >= MIN_SEED_SHARE * F.col("n")).select("key"), "likely_patterns")
-    return keyed(rows).join(likely, "key").select("text_hash", "key", "value")
+def _plain_words(words: DataFrame, keys: DataFrame) -> DataFrame:
+    """About how many different words without a digit or an at sign stand behind each key of words."""
+    # Most words are left out by the one word before them, before longer keys are built.
+    last = staged(keys.where(F.col("key").startswith(" ")).select(F.substring_index("key", " ", -1).alias("last")).distinct(), "last_words")
+    behind = words.where(~F.col("value").rlike("[0-9@]")).join(last, F.lower("before_1") == last["last"], "left_semi")
+    return _by_words(behind).join(keys, "key").groupBy("key").agg(F.approx_count_distinct("value").alias("plain"))
 
 
 def _trusted_by_text(documents: DataFrame) -> DataFrame:
@@ -198,12 +191,19 @@ def _trusted_by_text(documents: DataFrame) -> DataFrame:
 
     Texts with equal hashes share their keys, which is harmless: all are trusted.
     """
-    keyed = staged(documents.where(F.col("text").contains("=") | F.col("text").contains(":"))
-                   .select(F.xxhash64("text").alias("text_hash"), F.explode(keyed_values(F.col("text"))).alias("s"))
-                   .select("text_hash", F.col("s.kind").alias("key"), F.col("s.value").alias("value"))
-                   .unionByName(_behind_words(documents)), "keyed_texts")
+    words = _behind_words(documents)
+    marked = staged(documents.where(F.col("text").contains("=") | F.col("text").contains(":"))
+                    .select(F.xxhash64("text").alias("text_hash"), F.explode(keyed_values(F.col("text"))).alias("s"))
+                    .select("text_hash", F.col("s.kind").alias("key"), F.col("s.value").alias("value")), "keyed_texts")
+    keyed = marked.unionByName(_by_words(staged(words.where(F.col("value").rlike("[0-9@]")), "worded_texts")))
+    edges = keyed.groupBy("key", "value").count()
+    known = staged(edges.groupBy("key").count().where(F.col("count") >= MIN_VALUES).select("key"), "known_keys")
+    edges = staged(edges.join(known, "key").select("key", "value", F.when(_is_seed(F.col("value")), 1.0).otherwise(0.0).alias("seed")), "keyed_values")
+    # Other words behind a key only make it less sure, so they are counted only for keys that are sure without them.
+    likely = staged(_scored(edges.withColumn("plain", F.lit(0))), "likely_keys")
+    plain = staged(likely.join(_plain_words(words, likely), "key", "left").na.fill(0, ["plain"]), "plain_words")
     # Once written, small tables are known to be small, and joins to them move no texts.
-    keys = staged(sure_keys(keyed), "sure_keys")
+    keys = staged(_scored(edges.join(plain, "key")), "sure_keys")
     return staged(keyed.join(keys, "key").groupBy("text_hash").agg(F.collect_set("key").alias("trusted")), "trusted_keys")
 
 

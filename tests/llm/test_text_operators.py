@@ -154,6 +154,13 @@ def test_a_sure_key_is_trusted_however_common_other_keys_are(spark):
     assert sorted(s.value for r in found for s in r.found) == sorted(r.text[6:] for r in secrets.collect())
 
 
+def test_a_key_may_have_any_length(spark):
+    # Keys and values here are made up for the test.
+    key = "secret_" * 20
+    rows = spark.createDataFrame([(f"{key}=ab{k}c9d8e7f6a5b4c3{k}",) for k in range(6)] + [(f"{key}: short7",)], "text string")
+    assert sum(len(r.found) for r in identifiers.find_identifiers(rows).collect()) == 7
+
+
 def test_words_before_seeds_find_other_identifiers(spark):
     # Document numbers and addresses here are made up for the test.
     texts = [f"Their passport number AB{k}CD34EF56GH78{k}, was noted" for k in range(8)] + [f"write  to (name{k}@site.org) now" for k in range(8)]
