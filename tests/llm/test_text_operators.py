@@ -157,7 +157,7 @@ def test_a_sure_key_is_trusted_however_common_other_keys_are(spark):
 def test_a_key_may_have_any_length(spark):
     # Keys and values here are made up for the test.
     key = "secret_" * 20
-    rows = spark.createDataFrame([(f"{key}=ab{k}c9d8e7f6a5b4c3{k}",) for k in range(6)] + [(f"{key}: short7",)], "text string")
+    rows = spark.createDataFrame([(f"{key}=ab{k}c9d8e7f6a5b4c3{k}",) for k in range(6)] + [(f"{key}=short7",)], "text string")
     assert sum(len(r.found) for r in identifiers.find_identifiers(rows).collect()) == 7
 
 
