@@ -142,8 +142,7 @@ def validate_captures(shop_pages: DataFrame, storefronts: DataFrame, records: Da
     base = (shop_pages.select("capture_id", *PAGE_KEYS, "captured_at",
                               F.when(html.isNull(), F.lit("missing html"))
                               .when(html.rlike(r"(?U)^\s*$"), F.lit("empty html")).alias("_html_reason"),
-                              F.lower(F.regexp_replace(html, r"(?U)\s+$", "")).endswith("</html>")
-                              .alias("_complete"))
+                              extract.complete_html().alias("_complete"))
             .join(known, "retailer", "left")
             .join(carded, "capture_id", "left")
             .join(latest, PAGE_KEYS, "left"))
@@ -158,6 +157,30 @@ def validate_captures(shop_pages: DataFrame, storefronts: DataFrame, records: Da
             .where(F.col("reason").isNotNull()))
 
 
+def selector_drift(records: DataFrame) -> DataFrame:
+    """How often each page field is found per layout and run, and the change since the run before.
+
+    ``records`` are those of ``extract.shop_records`` with header rows.  The field
+    ``card`` tells how many captures have any card; a field is found if its element is
+    there, even without text.
+    """
+    columns = sorted({c for fields in extract.LAYOUT_TEXT_FIELDS.values() for _, c in fields})
+    counts = records.groupBy("layout", "snapshot_date").agg(
+        F.count_if(F.col("record").isNull()).alias("n_captures"), F.count_if(F.col("card_idx") == 1).alias("n_carded"),
+        F.count("record").alias("n_cards"), *(F.count(c).alias(c) for c in columns))
+
+    def row(field: str, n: str, found: str) -> F.Column:
+        return F.struct(F.lit(field).alias("field"), F.col(n).alias("n"), F.col(found).alias("n_found"))
+
+    rows = F.coalesce(*(F.when(F.col("layout") == layout, F.array(row("card", "n_captures", "n_carded"),
+                                                                  *(row(name, "n_cards", c) for name, c in fields)))
+                        for layout, fields in extract.LAYOUT_TEXT_FIELDS.items()))
+    before = Window.partitionBy("layout", "field").orderBy("snapshot_date")
+    return (counts.select("layout", "snapshot_date", F.inline(rows))
+            .withColumn("share", F.try_divide("n_found", "n"))
+            .withColumn("change", F.col("share") - F.lag("share").over(before)))
+
+
 def capture_coverage(shop_pages: DataFrame, storefronts: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per retailer run: expected keywords, those captured with html, the missing ones
     (sorted), and how many captures came on a later day than the run date.

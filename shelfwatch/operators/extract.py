@@ -99,6 +99,11 @@ def nonempty_html() -> F.Column:
     return F.col("html").isNotNull() & (F.col("html") != "")
 
 
+def complete_html() -> F.Column:
+    """Whether the page arrived whole: only white space follows its last end tag."""
+    return F.col("html").rlike(r"(?iU)</html>\s*\z")
+
+
 def extract_records(captures: DataFrame, specs: tuple, keep: list[str], headers: bool = False,
                     by: str | None = None) -> DataFrame:
     """One row per record of every non-empty capture, in document order.

@@ -77,6 +77,12 @@ def validate_captures(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(bad.schema).parquet(path)
 
 
+def selector_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of complete captures and cards on which each page field is found, per layout and run."""
+    t = Tables(spark, root)
+    return captures.selector_drift(extract.shop_records(t.shop_pages.where(extract.complete_html()), t.storefronts, headers=True))
+
+
 def capture_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Missing keyword searches and late captures of every retailer run."""
     t = Tables(spark, root)

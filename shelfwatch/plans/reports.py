@@ -92,6 +92,27 @@ def sink_change_report(spark: SparkSession, root: str) -> DataFrame:
     return change_report(spark, root, profiles.LAYOUTS, "all")
 
 
+def export_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write each retailer's weekly change report as text files, and count what the files hold.
+
+    Every retailer has a detail and a summary folder of its own, with only a header if nothing changed.
+    """
+    fronts = Tables(spark, root).storefronts.select("retailer")
+    retailers = [r.retailer for r in fronts.collect()]
+    prev, pres, _ = report_sides(spark, root, profiles.LAYOUTS)
+    log = common.stage(changes.change_log(prev, pres, ["retailer"]), spark, root, "export_log")
+    pivot = common.stage(reports.keyword_pivot(reports.keyword_summary(log)), spark, root, "export_pivot")
+    out = dataset_dir(spark, root, "report_files")
+    sinks.export_text(log, f"{out}/detail", retailers)
+    sinks.export_text(pivot, f"{out}/summary", retailers)
+
+    detail = sinks.read_text(spark, f"{out}/detail", log.schema).groupBy("retailer") \
+        .agg(F.count("*").alias("n_detail"), F.count("brand").alias("n_own"))
+    summary = sinks.read_text(spark, f"{out}/summary", pivot.schema).groupBy("retailer").agg(F.count("*").alias("n_keywords"))
+    return fronts.join(detail, "retailer", "left").join(summary, "retailer", "left") \
+        .na.fill(0, ["n_detail", "n_own", "n_keywords"])
+
+
 def change_digests(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """One weekly change digest per retailer, even when nothing changed, and the latest run date."""
     t = Tables(spark, root)

@@ -20,6 +20,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch import schemas
 
@@ -80,6 +81,32 @@ def read_change_detail(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CHANGES).parquet(f"{path}/detail").select(*schemas.CHANGE_COLUMNS)
 
 
+#: Delimited text that gives every value back as it was: quotes are doubled, outer white space and line
+#: breaks stay, and a null is ``\\N``, which tells it from an empty text.
+_TEXT_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\\N", "multiLine": "true",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def export_text(df: DataFrame, path: str, retailers: list[str]) -> None:
+    """Write ``df`` as delimited text files in one folder per retailer, replacing the last export.
+
+    Those of ``retailers`` without rows get a file with only a header.
+    """
+    replace_table(df, path, ["retailer"], "csv", **_TEXT_OPTIONS)
+    busy = {r.retailer for r in df.select("retailer").distinct().collect()}
+    nothing = df.drop("retailer").limit(0).coalesce(1)
+    for retailer in sorted(set(retailers) - busy):
+        # Partition readers turn %XX back into the character.
+        name = re.sub(r"[^\w .-]", lambda m: f"%{ord(m[0]):02X}" if ord(m[0]) < 128 else m[0], retailer)
+        replace_table(nothing, f"{path}/retailer={name}", None, "csv", **_TEXT_OPTIONS)
+
+
+def read_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of ``export_text`` with the columns of ``schema``, which has ``retailer``."""
+    in_files = StructType([f for f in schema if f.name != "retailer"] + [schema["retailer"]])
+    return spark.read.schema(in_files).options(**_TEXT_OPTIONS).csv(path).select(*schema.names)
+
+
 def sink_outbox(messages: DataFrame, path: str, run_id: str) -> None:
     """Write a run's messages under ``run_id``; writing the same run again replaces them."""
     # The run's folder is replaced as a whole, so a rerun without messages clears it.

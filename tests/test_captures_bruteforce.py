@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 
 from shelfwatch.functions.html import extract
-from shelfwatch.operators.extract import SHOP_SPECS, SOCIAL_SPECS
+from shelfwatch.operators import captures
+from shelfwatch.operators.extract import LAYOUT_TEXT_FIELDS, SHOP_SPECS, SOCIAL_SPECS, shop_records
 from shelfwatch.plans import captured, posts
 
 
@@ -49,6 +51,45 @@ def test_validate_captures(spark, sf001):
     assert got == want
 
 
+def test_selector_drift(spark, sf001):
+    pages, layouts = _tables(sf001)
+    names = [s.name for s in SHOP_SPECS]
+    count = Counter()
+    for p in pages:
+        layout = layouts.get(p["retailer"])
+        if layout is None or not re.sub(r"\s+$", "", p["html"] or "").lower().endswith("</html>"):
+            continue
+        cards = [values for s, _, values in extract(p["html"], SHOP_SPECS) if names[s] == layout]
+        spec = [f.name for f in SHOP_SPECS[names.index(layout)].fields]
+        run = layout, p["snapshot_date"]
+        count[*run, "card", "n"] += 1
+        count[*run, "card", "found"] += bool(cards)
+        for field, column in LAYOUT_TEXT_FIELDS[layout]:
+            count[*run, field, "n"] += len(cards)
+            count[*run, field, "found"] += sum(c[spec.index(column)] is not None for c in cards)
+    want, last = {}, {}
+    for layout, day, field in sorted({k[:3] for k in count}):
+        n, found = count[layout, day, field, "n"], count[layout, day, field, "found"]
+        share, before = found / n if n else None, last.get((layout, field))
+        want[layout, day, field] = n, found, share, None if None in (share, before) else share - before
+        last[layout, field] = share
+    got = {(r.layout, r.snapshot_date, r.field): (r.n, r.n_found, r.share, r.change) for r in captured.selector_drift(spark, sf001).collect()}
+    assert got == want
+
+
+def test_a_field_that_left_the_markup_shows(spark):
+    # Made-up shop pages: the second run calls its prices by another name.
+    page = '<div class="product"><div class="name">Soap</div><div class="{}"></div></div></HTML> \n'
+    days = [dt.date(2026, 9, 14), dt.date(2026, 9, 21)]
+    rows = [(i, "a", day, "soap", 1, dt.datetime(2026, 9, 21), page.format(name)) for i, (day, name) in enumerate(zip(days, ("price", "cost")))]
+    shops = spark.createDataFrame(rows, "capture_id long, retailer string, snapshot_date date, keyword string, pg_no int, captured_at timestamp_ntz, html string")
+    fronts = spark.createDataFrame([("a", "grocery")], "retailer string, layout string")
+    drift = captures.selector_drift(shop_records(shops, fronts, headers=True))
+    got = {(r.snapshot_date, r.field): (r.share, r.change) for r in drift.collect()}
+    assert got[days[0], "price_text"] == (1.0, None) and got[days[1], "price_text"] == (0.0, -1.0)
+    assert got[days[1], "card"] == got[days[1], "title"] == (1.0, 0.0)
+
+
 def test_card_extractors_on_real_pages(spark, sf001):
     pages, layouts = _tables(sf001)
     names = [s.name for s in SHOP_SPECS]

@@ -66,3 +66,12 @@ def test_digest_counts_match_reports(spark, sf001):
         assert d.item_count == counts.get(d.retailer, 0)
         assert d.subject == f"CI {d.retailer}: " + (d.as_of.strftime("%d-%b-%y") if d.as_of else "")
         assert d.body_html.startswith("<table>") and d.body_html.endswith("</table>")
+
+
+def test_report_files_hold_every_retailers_changes(spark, sf0001):
+    files = {r.retailer: r for r in reports.export_report_files(spark, sf0001).collect()}
+    log = reports.sink_change_report(spark, sf0001).collect()
+    assert set(files) == {r.retailer for r in Tables(spark, sf0001).storefronts.collect()}
+    for retailer, row in files.items():
+        own = [r for r in log if r.retailer == retailer]
+        assert (row.n_detail, row.n_own, row.n_keywords) == (len(own), sum(r.brand is not None for r in own), len({r.keyword for r in own}))

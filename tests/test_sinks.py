@@ -55,6 +55,24 @@ def test_report_is_replaced_whole(spark, tmp_path):
     assert [r for r in csv.select(*schemas.CHANGE_COLUMNS).first()][:3] == stored[:3]
 
 
+def test_exported_text_reads_back_unchanged(spark, tmp_path):
+    # Titles with odd characters, made up for the test.
+    texts = ['a,b "c"', "line\nbreak\r\nand\rmore", " outer\t", "back\\slash\\", '\\"', "", "é😀", "null", "#x", '"', None]
+    rows = spark.createDataFrame([(t, r, t, i) for i, t in enumerate(texts) for r in ("a", "b: 50%/c")], "title string, retailer string, brand string, n int")
+    retailers = ["a", "b: 50%/c", "quiet = é/1%"]
+    sinks.export_text(rows, str(tmp_path / "out"), retailers)
+    got = sinks.read_text(spark, str(tmp_path / "out"), rows.schema)
+    assert sorted(got.collect(), key=str) == sorted(rows.collect(), key=str)
+    folders = list((tmp_path / "out").glob("retailer=*"))
+    assert len(folders) == 3
+    quiet = [f.read_text() for folder in folders if "quiet" in folder.name for f in folder.glob("*.csv")]
+    assert quiet == ["title,brand,n\n"]
+    # The next export leaves nothing of this one.
+    sinks.export_text(rows.where("retailer = 'a' and n = 0"), str(tmp_path / "out"), retailers)
+    assert [r.n for r in sinks.read_text(spark, str(tmp_path / "out"), rows.schema).collect()] == [0]
+    assert len(list((tmp_path / "out").glob("retailer=*"))) == 3
+
+
 def test_outbox_rerun_replaces_its_run_only(spark, tmp_path):
     path = str(tmp_path / "outbox")
     msg = spark.createDataFrame([("change", "a", "CI a: 21-Sep-26", 3, "<table></table>")],
