@@ -69,27 +69,40 @@ def _expand(df: DataFrame, mult: Column) -> DataFrame:
             .drop("_rest", "_from", "_rep"))
 
 
-def _pair_rule(prev: DataFrame, pres: DataFrame, keys: list[str], match: list[str], value: str,
-               label: str, differs, fmt) -> DataFrame:
-    """A pair rule: join on ``keys + match``, keep pairs whose ``value`` differs."""
-    left = (prev.groupBy(*keys, *match, value).agg(F.count(F.lit(1)).alias("_n_prev"))
-            .withColumnRenamed(value, "_prev_value"))
-    right = pres.groupBy(*keys, *match, value, *[c for c in ("keyword", "basepack", "grammage")
-                                                  if c not in match and c != value],
-                         "brand", "report_time", "_dedupe").agg(F.count(F.lit(1)).alias("_n_pres"))
-    joined = right.join(left, [*keys, *match], "inner").where(differs(F.col("_prev_value"), F.col(value)))
-    out = joined.select(
-        *keys, "keyword", "basepack", "grammage",
-        F.lit(label).alias("attr_changed"),
-        fmt(F.col("_prev_value")).alias("attr_prev"),
-        fmt(F.col(value)).alias("attr_now"),
-        "brand", F.col("report_time").alias("report_time_to"),
-        (F.col("_n_prev") * F.col("_n_pres")).alias("_mult"), "_dedupe")
-    if "list_price" in match:
-        # The price is no output column, so pairs at several prices can give the same row.
+def _pair_rows(prev: DataFrame, pres: DataFrame, keys: list[str], rules: tuple[str, ...] = (PRICE, OFFER, GRAMMAGE)) -> DataFrame:
+    """Pairs of a previous and a present row whose value differs while the rest matches.
+
+    Each side has a row per rule with the value it compares and, beside keyword and
+    basepack, the one that must be the same.  All rules so share one join.
+    """
+    size, price, offer = F.col("grammage"), text.money_text(F.col("list_price")), text.money_text(F.col("offer_price"))
+    compared = {PRICE: (size, price), OFFER: (size, offer), GRAMMAGE: (price, size)}
+    match = [*keys, "keyword", "basepack", "attr_changed", "_same"]
+
+    def distinct_states(side: DataFrame, count: str, *others: str) -> DataFrame:
+        states = F.array(*(F.struct(F.lit(rule).alias("attr_changed"), compared[rule][0].alias("_same"), compared[rule][1].alias("_value"))
+                           for rule in rules))
+        rows = side.select(*keys, "keyword", "basepack", *others, F.inline(states))
+        # A missing list price is no change of price; a missing offer or size is a value.
+        return (rows.where(F.col("_same").isNotNull() & ((F.col("attr_changed") != PRICE) | F.col("_value").isNotNull()))
+                .groupBy(*match, "_value", *others).agg(F.count(F.lit(1)).alias(count)))
+
+    left = distinct_states(prev, "_n_prev").withColumnRenamed("_value", "_before")
+    right = distinct_states(pres, "_n_pres", "brand", "report_time", "_dedupe")
+    out = right.join(left, match).where(~F.col("_before").eqNullSafe(F.col("_value"))).select(
+        *keys, "keyword", "basepack",
+        F.when(F.col("attr_changed") == GRAMMAGE, F.col("_value")).otherwise(F.col("_same")).alias("grammage"),
+        "attr_changed", F.coalesce("_before", F.lit("")).alias("attr_prev"), F.coalesce("_value", F.lit("")).alias("attr_now"),
+        "brand", F.col("report_time").alias("report_time_to"), "_dedupe", (F.col("_n_prev") * F.col("_n_pres")).alias("_mult"))
+    if GRAMMAGE in rules:
+        # The price is no output column there, so pairs at several prices can give the same row.
         out = out.groupBy(*[c for c in out.columns if c != "_mult"]).agg(F.sum("_mult").alias("_mult"))
-    out = out.withColumn("_mult", F.when(F.col("_dedupe"), F.lit(1).cast("bigint")).otherwise(F.col("_mult"))).drop("_dedupe")
-    return _expand(out, F.col("_mult")).drop("_mult")
+    return _repeated(out)
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row ``_mult`` times, or once for layouts that keep identical rows once."""
+    return _expand(rows, F.when(F.col("_dedupe"), F.lit(1).cast("bigint")).otherwise(F.col("_mult"))).drop("_mult", "_dedupe")
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], nullable: list[str]) -> Column:
@@ -102,56 +115,19 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], nullable: lis
     return cond
 
 
-def _anti_rule(side: DataFrame, other: DataFrame, keys: list[str], label: str,
-               time_col: Column | None) -> DataFrame:
-    """Rows of ``side`` whose (basepack, grammage) appears in no row of ``other``."""
-    groups = ["keyword", "basepack", "grammage", "brand", "_dedupe"] + (["report_time"] if time_col is None else [])
-    rows = side.groupBy(*keys, *groups).agg(F.count(F.lit(1)).alias("_n"))
-    products = other.select(*keys, "basepack", "grammage").distinct()
-    missing = rows.join(products, _null_safe(rows, products, keys, ["basepack", "grammage"]), "left_anti")
-    out = missing.select(
-        *keys, "keyword", "basepack", "grammage",
-        F.lit(label).alias("attr_changed"), F.lit("-").alias("attr_prev"), F.lit("-").alias("attr_now"),
-        "brand", (F.col("report_time") if time_col is None else F.lit(None).cast("timestamp_ntz"))
-        .alias("report_time_to"),
-        F.when(F.col("_dedupe"), F.lit(1).cast("bigint")).otherwise(F.col("_n")).alias("_mult"))
-    return _expand(out, F.col("_mult")).drop("_mult")
-
-
-def _money(c: Column) -> Column:
-    return text.money_text(c)
-
-
-def _money_or_empty(c: Column) -> Column:
-    return F.coalesce(text.money_text(c), F.lit(""))
-
-
-def _text_or_empty(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
+def _one_sided_rows(prev: DataFrame, pres: DataFrame, keys: list[str], rules: tuple[str, ...] = (NEW, DROPPED)) -> DataFrame:
+    """Rows whose product (basepack, grammage) is on one side only.
 
-def _price_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
-    return _pair_rule(prev, pres, keys, ["keyword", "basepack", "grammage"], "list_price", PRICE,
-                      lambda a, b: a != b, _money)
-
-
-def _offer_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
-    return _pair_rule(prev, pres, keys, ["keyword", "basepack", "grammage"], "offer_price", OFFER,
-                      lambda a, b: ~a.eqNullSafe(b), _money_or_empty)
-
-
-def _size_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
-    return _pair_rule(prev, pres, keys, ["keyword", "basepack", "list_price"], "grammage", GRAMMAGE,
-                      lambda a, b: ~a.eqNullSafe(b), _text_or_empty)
-
-
-def _new_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
-    return _anti_rule(pres, prev, keys, NEW, None)
-
-
-def _dropped_rows(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
-    """Dropped rows with a null time; ``_stamp`` fills in the present snapshot's latest time."""
-    return _anti_rule(prev, pres, keys, DROPPED, F.lit(None))
+    Dropped rows get a null time; ``_stamp`` fills in the present snapshot's latest.
+    """
+    columns = [*keys, "keyword", "basepack", "grammage", "brand", "_dedupe"]
+    rows = pres.select(*columns, F.col("report_time").alias("report_time_to"), F.lit(NEW).alias("attr_changed")).unionByName(
+        prev.select(*columns, F.lit(None).cast("timestamp_ntz").alias("report_time_to"), F.lit(DROPPED).alias("attr_changed")))
+    single = (rows.groupBy(*keys, "basepack", "grammage").agg(F.min("attr_changed").alias("_first"), F.max("attr_changed").alias("_last"))
+              .where("_first = _last"))
+    counted = rows.where(F.col("attr_changed").isin(*rules)).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_mult"))
+    out = counted.join(single, _null_safe(counted, single, keys, ["basepack", "grammage"]), "left_semi")
+    return _repeated(out.withColumn("attr_prev", F.lit("-")).withColumn("attr_now", F.lit("-")))
 
 
 def _stamp(rows: DataFrame, prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
@@ -165,47 +141,34 @@ def _stamp(rows: DataFrame, prev: DataFrame, pres: DataFrame, keys: list[str]) -
 
 def price_changes(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Same keyword, basepack and pack size (nulls match nothing), different list price."""
-    return _stamp(_price_rows(prev, pres, keys), prev, pres, keys)
+    return _stamp(_pair_rows(prev, pres, keys, (PRICE,)), prev, pres, keys)
 
 
 def offer_changes(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Same keys, offer price differs; a null offer differs from any value."""
-    return _stamp(_offer_rows(prev, pres, keys), prev, pres, keys)
+    return _stamp(_pair_rows(prev, pres, keys, (OFFER,)), prev, pres, keys)
 
 
 def pack_size_changes(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Same keyword, basepack and list price, pack size differs (null-safe); the row
     carries the present pack size."""
-    return _stamp(_size_rows(prev, pres, keys), prev, pres, keys)
+    return _stamp(_pair_rows(prev, pres, keys, (GRAMMAGE,)), prev, pres, keys)
 
 
 def new_listings(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Present rows whose product is nowhere in the previous snapshot."""
-    return _stamp(_new_rows(prev, pres, keys), prev, pres, keys)
+    return _stamp(_one_sided_rows(prev, pres, keys, (NEW,)), prev, pres, keys)
 
 
 def dropped_listings(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Previous rows whose product is nowhere in the present snapshot; the time is the
     latest of the present snapshot."""
-    return _stamp(_dropped_rows(prev, pres, keys), prev, pres, keys)
-
-
-RULES = {
-    PRICE: _price_rows,
-    OFFER: _offer_rows,
-    GRAMMAGE: _size_rows,
-    NEW: _new_rows,
-    DROPPED: _dropped_rows,
-}
+    return _stamp(_one_sided_rows(prev, pres, keys, (DROPPED,)), prev, pres, keys)
 
 
 def change_log(prev: DataFrame, pres: DataFrame, keys: list[str]) -> DataFrame:
     """Bag union of the five rules, repetitions kept, old and new values as text."""
-    frames = [rule(prev, pres, keys) for rule in RULES.values()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return _stamp(out, prev, pres, keys)
+    return _stamp(_pair_rows(prev, pres, keys).unionByName(_one_sided_rows(prev, pres, keys)), prev, pres, keys)
 
 
 def latest_two_dates(snapshot: DataFrame) -> DataFrame:
