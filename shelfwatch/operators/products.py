@@ -117,6 +117,24 @@ def price_index(snapshot: DataFrame, storefronts: DataFrame) -> DataFrame:
     return links.select("shop", "keyword", "snapshot_date", "n_matched", F.exp("_log").alias("link"), (100 * F.exp(F.sum("_log").over(search))).alias("price_index"))
 
 
+def brand_price_gap(snapshot: DataFrame, storefronts: DataFrame) -> DataFrame:
+    """Median price per gram, millilitre or piece of each own brand beside that of its rivals in the same search.
+
+    An item counts once per search, at its lowest price.  Medians are exact; a group is
+    what one search of one shop finds on one date.
+    """
+    search = ["shop", "snapshot_date", "keyword", "unit"]
+    price = F.least("list_price", "offer_price")
+    items = (with_amount(snapshot).where((F.col("amount") > 0) & (price > 0)).join(storefronts.select("retailer", "shop"), "retailer")
+             .groupBy(*search, "brand", "retailer", "basepack", "amount").agg(F.min(price).alias("price")))
+    medians = items.groupBy(*search, "brand").agg(
+        F.count("*").alias("n_items"), F.median(F.col("price").cast("double") / F.col("amount").cast("double")).alias("unit_price"))
+    rivals = medians.where("brand is null").select(*search, F.col("n_items").alias("n_rivals"), F.col("unit_price").alias("rival_price"))
+    return medians.where("brand is not null").join(rivals, search, "left").na.fill(0, ["n_rivals"]).select(
+        "shop", "snapshot_date", "keyword", "unit", "brand", "n_items", "unit_price", "n_rivals", "rival_price",
+        (F.col("unit_price") / F.col("rival_price") - 1).alias("gap"))
+
+
 def offer_depth_trend(snapshot: DataFrame) -> DataFrame:
     """Mean and deepest discount of each retailer's own-brand products per run.
 

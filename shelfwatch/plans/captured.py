@@ -120,6 +120,12 @@ def offer_spells(spark: SparkSession, root: str) -> DataFrame:
     return insights.offer_spells(insights.price_history(snap), snap)
 
 
+def hollow_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Offers whose list price went up as they began, so that buyers pay no less than before."""
+    snap = _snapshots(spark, root)
+    return insights.hollow_offers(insights.price_history(snap), snap)
+
+
 def listing_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     """First and last run, runs present and runs missed per retailer and product."""
     return insights.listing_lifetimes(_snapshots(spark, root))

@@ -36,6 +36,11 @@ def price_index(spark: SparkSession, root: str) -> DataFrame:
     return products.price_index(_snapshots(spark, root), Tables(spark, root).storefronts)
 
 
+def brand_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """What own brands cost per amount beside their rivals in each search."""
+    return products.brand_price_gap(common.capture_snapshot(spark, root), Tables(spark, root).storefronts)
+
+
 def offer_depth_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weekly discounts of own brands per retailer."""
     return products.offer_depth_trend(common.capture_snapshot(spark, root))

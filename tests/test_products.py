@@ -6,13 +6,14 @@ import datetime as dt
 import math
 import random
 import re
+import statistics
 from collections import defaultdict
 from decimal import Decimal as D
 
 import pytest
 
 from shelfwatch.functions.amounts import with_amount
-from shelfwatch.operators import products
+from shelfwatch.operators import insights, products
 
 SNAPSHOT = ("retailer string, snapshot_date date, keyword string, basepack string, grammage string, "
             "list_price decimal(12,2), offer_price decimal(12,2), brand string")
@@ -193,3 +194,50 @@ def test_keyword_rank_changes(spark):
     assert set(got) == want and len(got) == len(want)
     brands = [r[6] for r in got]
     assert None not in brands[:len(brands) - brands.count(None)]
+
+
+def test_brand_price_gap(spark, snapshot, storefronts, listings):
+    amounts = {r.grammage: (r.amount, r.unit) for r in with_amount(snapshot.select("grammage").distinct()).collect()}
+    items = defaultdict(lambda: defaultdict(list))
+    for retailer, day, keyword, basepack, size, full, offer, brand in listings:
+        amount, unit = amounts[size]
+        price = min(p for p in (full, offer) if p is not None)
+        if amount and price > 0:
+            items[SHOPS[retailer], day, keyword, unit, brand][retailer, basepack, amount].append(price)
+    medians = {k: (len(v), statistics.median(float(min(p)) / float(item[2]) for item, p in v.items())) for k, v in items.items()}
+    want = {k: (*m, *medians.get((*k[:4], None), (0, None))) for k, m in medians.items() if k[4]}
+    got = products.brand_price_gap(snapshot, storefronts).collect()
+    assert len(got) == len(want) > 20
+    for r in got:
+        n, price, n_rivals, rival = want[tuple(r[:5])]
+        assert (r.n_items, r.n_rivals) == (n, n_rivals) and r.unit_price == pytest.approx(price)
+        assert (r.rival_price, r.gap) == ((None, None) if rival is None else (pytest.approx(rival), pytest.approx(price / rival - 1)))
+
+
+def test_hollow_offers(spark):
+    pick = random.Random(8)
+    days = [dt.date(2026, 1, 5) + dt.timedelta(7 * k) for k in range(9)]
+    rows = [(retailer, day, "soap", name, pick.choice(["1kg", None]), D(pick.randrange(8, 13)), pick.choice([None, D(pick.randrange(7, 12))]), None)
+            for retailer in ("r1", "r2") for name in "abcdefgh" for day in days for _ in range(pick.randrange(4))]
+    runs = {r: sorted({row[1] for row in rows if row[0] == r}) for r in ("r1", "r2")}
+    weeks = defaultdict(list)
+    for retailer, day, _, name, size, full, offer, _ in rows:
+        weeks[(retailer, name, size), runs[retailer].index(day)].append((full, offer))
+
+    def on_offer(product, run):
+        return any(o is not None and o < f for f, o in weeks.get((product, run), []))
+
+    want = set()
+    for product, run in weeks:
+        if on_offer(product, run) and (product, run - 1) in weeks and not on_offer(product, run - 1):
+            end = run
+            while on_offer(product, end + 1):
+                end += 1
+            old = min(p for pair in weeks[product, run - 1] for p in pair if p is not None)
+            spell = [pair for k in range(run, end + 1) for pair in weeks[product, k]]
+            offer, claimed = min(o for _, o in spell if o is not None), max(f for f, _ in spell)
+            if offer >= old:
+                want.add((*product, runs[product[0]][run], runs[product[0]][run - 1], old, offer, claimed, round(1 - float(offer) / float(claimed), 9)))
+    snapshot = spark.createDataFrame(rows, SNAPSHOT)
+    got = insights.hollow_offers(insights.price_history(snapshot), snapshot).collect()
+    assert {(*r[:8], round(r[8], 9)) for r in got} == want and len(got) == len(want) > 3
