@@ -1,13 +1,12 @@
 """Main text of web pages.
 
-Pages of one host repeat their frame.  Each page is compared with its neighbours in
-the order of URL paths within its host: their lines are aligned by a longest common
-subsequence, and shared lines go.
-
-Lines that the page itself marks are settled before that.  Menus, adverts, comments
-and the like are left out by their elements and class names, since many of them
-differ from page to page.  Text inside an article or main element stays, since copies
-of an article share it.
+Pages of one host repeat their frame.  All lines of each page are compared with those
+of the nearest different pages before and after it, in the order of URL paths within its
+host: they are aligned by a longest common subsequence, and shared lines go.
+
+What the page itself marks settles the rest.  Menus, adverts, comments and the like often
+differ from page to page, so those left go by their elements and class names.  Text inside
+an article or main element stays, since different articles may quote the same line.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.neighbours import OrderedBlocks
@@ -58,9 +57,10 @@ def _is_frame(name: str, attributes: str, in_main: bool) -> bool:
     return bool(words & FRAME_NAMES) and name != "body" or bool(_hidden.search(attributes))
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """The page's lines outside its marked frame, and whether they come from an article or main element."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(html: str) -> tuple[list[str], str]:
+    """All lines of the page, and a letter for each: ``f`` in a marked frame, ``m`` in an article or main element, else ``o``."""
+    lines: list[str] = []
+    marks: list[str] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # element, in a frame, in a main element
     framed = main = False
@@ -69,18 +69,17 @@ def page_lines(html: str) -> tuple[list[str], bool]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, main))
+            lines.append(text)
+            marks.append("f" if framed else "m" if main else "o")
 
     at = 0
     while match := _tag.search(html, at):
-        if not framed:
-            parts.append(html[at:match.start()])
+        parts.append(html[at:match.start()])
         at = match.end()
         name = (match[2] or "").lower()
         if not name or name in INLINE and not framed and not _is_frame(name, match[3], main):
             continue
-        if not framed:
-            end_line()
+        end_line()
         if name in RAW and not match[1]:
             close = re.compile(rf"</{name}\b[^<>]*>", re.I).search(html, at)
             at = close.end() if close else len(html)
@@ -96,11 +95,9 @@ def page_lines(html: str) -> tuple[list[str], bool]:
                 outer = stack[-1] if stack else ("", False, False)
                 stack.append((name, outer[1] or frame, outer[2] or name in MAIN))
         framed, main = stack[-1][1:] if stack else (False, False)
-    if not framed:
-        parts.append(html[at:])
-        end_line()
-    has_main = any(inside for _, inside in lines)
-    return [text for text, inside in lines if inside or not has_main], has_main
+    parts.append(html[at:])
+    end_line()
+    return lines, "".join(marks)
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
@@ -131,14 +128,20 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def without_frame(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """The lines that the page doesn't share with its neighbours, copies of it aside."""
-    size, gone = sum(map(len, lines)), set()
+def without_frame(lines: list[str], marks: str, neighbours: list[list[str]]) -> list[str]:
+    """The page's text: lines that it doesn't share with its neighbours, copies of it aside, and that no frame holds.
+
+    Lines in an article stay even if shared.  Without a neighbour to compare with, a page that marks an article
+    has no text outside it.
+    """
+    size, gone, compared = sum(len(line) for line, mark in zip(lines, marks) if mark != "f"), set(), False
     for others in neighbours:
         shared = shared_lines(lines, others)
-        if sum(len(lines[k]) for k in shared) <= COPY_SHARE * size:
+        if sum(len(lines[k]) for k in shared if marks[k] != "f") <= COPY_SHARE * size:
             gone |= shared
-    return [line for k, line in enumerate(lines) if k not in gone]
+            compared = True
+    kept = "mo" if compared or "m" not in marks else "m"
+    return [line for k, (line, mark) in enumerate(zip(lines, marks)) if mark in kept and (mark == "m" or k not in gone)]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,14 +149,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsed = [page_lines(h or "") for h in batch.column("html").to_pylist()]
         columns = [batch.column(c) for c in ("page_id", "url", "place", "host")]
         yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array([" ".join(lines) if main else None for lines, main in parsed], pa.string()), pa.array([None if main else lines for lines, main in parsed], pa.list_(pa.string()))],
-            names=["page_id", "url", "place", "host", "text", "lines"])
+            [*columns, pa.array([lines for lines, _ in parsed], pa.list_(pa.string())), pa.array([marks for _, marks in parsed], pa.string())],
+            names=["page_id", "url", "place", "host", "lines", "marks"])
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text if text is not None else " ".join(without_frame(lines, [x for x in (a, b) if x])) for text, lines, a, b in
-                 zip(*(batch.column(c).to_pylist() for c in ("text", "lines", "lines_before", "lines_after")))]
+        texts = [" ".join(without_frame(lines, marks, [x for x in (a, b) if x])) for lines, marks, a, b in
+                 zip(*(batch.column(c).to_pylist() for c in ("lines", "marks", "lines_before", "lines_after")))]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -164,16 +167,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
     lines kept, joined by single spaces, with character references decoded.  A null or
     empty page, and one that is all frame, has an empty text.  Pages with a null url
     are neighbours of each other.  Repeated rows get equal texts, as copies keep what
-    they share.
+    they share.  Pages are compared inside one block of the order and its edges, so a
+    page in a block full of its copies may find none to compare with.
     """
     address = F.lower(F.coalesce("url", F.lit("")))
     host = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1)
     placed = pages.select("page_id", "url", "html", host.alias("host"), F.concat_ws("\0", host, path, F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("place"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    parsed = placed.mapInArrow(_parse, f"page_id {kind}, url string, place string, host string, text string, lines array<string>")
+    parsed = placed.mapInArrow(_parse, f"page_id {kind}, url string, place string, host string, lines array<string>, marks string")
     blocks = OrderedBlocks(parsed, "place", keys=placed.select("place"))
     rows = blocks.rows
-    for name, step in (("before", F.lag), ("after", F.lead)):
-        rows = rows.withColumn(f"lines_{name}", F.when(step("host").over(blocks.window) == F.col("host"), step("lines").over(blocks.window)))
-    return rows.where("_own").select("page_id", "url", "text", "lines", "lines_before", "lines_after").mapInArrow(_difference, f"page_id {kind}, url string, text string")
+    # The last row of each stretch of equal pages is what the page after the stretch is compared with.
+    for name, window in (("before", blocks.window), ("after", blocks.reversed_window)):
+        page = F.struct("host", "lines")
+        ends = F.when(F.lead(page).over(window) != page, page)
+        rows = rows.withColumn("_end", ends).withColumn("_near", F.last("_end", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))) \
+            .withColumn(f"lines_{name}", F.when(F.col("_near.host") == F.col("host"), F.col("_near.lines"))).drop("_end", "_near")
+    return rows.where("_own").select("page_id", "url", "lines", "marks", "lines_before", "lines_after").mapInArrow(_difference, f"page_id {kind}, url string, text string")

@@ -49,6 +49,9 @@ class OrderedBlocks:
         self.rows = placed.select(*rows.columns, F.col("_copy.block").alias("_block"), F.col("_copy.lap").alias("_lap"), F.col("_copy.own").alias("_own")) \
             .repartition("_block").sortWithinPartitions("_block", *self.order)
         self.window = Window.partitionBy("_block").orderBy(*self.order)
+        #: The same rows from last to first.
+        self.reversed_window = Window.partitionBy("_block").orderBy(
+            F.col("_lap").desc(), F.col(key).desc_nulls_last(), *(F.col(c).desc_nulls_last() for c in ties))
 
 
 def _has_nulls(rows: DataFrame, key: str) -> bool:

@@ -104,6 +104,24 @@ def test_page_text(spark):
                    5: "copy world Common line End & it", 6: "copy world Common line End & it"}
 
 
+def test_pages_are_compared_with_the_nearest_different_page(spark):
+    page = "<div>Home and offers</div><div>{}</div>{}<div>All rights reserved</div>"
+    article = "<article><p>{} is told at length here.</p><p>They said: wait.</p></article>"
+    copied = "A copied story without an article element"
+    rows = [(1, "http://a/01", page.format("First day", article.format("One"))), *((k, f"http://a/0{k}", page.format(copied, "")) for k in (2, 3, 4)), (5, "http://a/05", page.format("Next day", article.format("Two"))),
+            (6, "http://a/06", page.format("Last day", article.format("Three"))),
+            *((k, f"http://a/{k}", page.format(f"Story {k} is another one", "")) for k in range(10, 40)), (50, "http://b/1", page.format("Alone", article.format("It")))]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert got == {1: "First day One is told at length here. They said: wait.", 2: copied, 3: copied, 4: copied,
+                   5: "Next day Two is told at length here. They said: wait.", 6: "Last day Three is told at length here. They said: wait.",
+                   **{k: f"Story {k} is another one" for k in range(10, 40)}, 50: "It is told at length here. They said: wait."}
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     urls = [None, "", "http://www.a.com/x y", "https://b.org:80/p?q=1#f", "http://www.a.com/", "not a url"]
     rows = [(k, urls[k % 6], pick.choice(["", "<p>é</p>", f"<p>{k}</p>"])) for k in range(200)] + [(None, "http://a/", "<p>é</p>"), (500, "http://a/", None)]
@@ -182,4 +200,4 @@ def test_predictions_do_not_depend_on_other_texts(spark):
 def test_article_text_stays_whatever_its_class_names_contain():
     page = ('<body><div class="share-buttons">Share</div><article><p class="market-share">Half of it.</p><div class="notice-period">Two weeks.</div>'
             '<div class="comments">First!</div></article></body>')
-    assert main_text.page_lines(page) == (["Half of it.", "Two weeks."], True)
+    assert main_text.page_lines(page) == (["Share", "Half of it.", "Two weeks.", "First!"], "fmmf")
