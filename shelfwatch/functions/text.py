@@ -87,20 +87,18 @@ def relevance(keyword: Column, title: Column) -> Column:
     The keyword is not lower-cased, so one holding a capital never matches.
     Null when the title is missing.
     """
-    chars = F.split(F.replace(keyword, F.lit(" "), F.lit("")), "")
-    lowered = F.lower(title)
-    last = F.aggregate(
-        chars, F.lit(0),
-        lambda pos, ch: F.when(pos < 0, F.lit(-1)).otherwise(
-            F.when(F.call_function("locate", ch, lowered, pos + 1) > 0,
-                   F.call_function("locate", ch, lowered, pos + 1)).otherwise(F.lit(-1))))
-    return F.when(present(title), F.when(last >= 0, F.lit("relevant")).otherwise(F.lit("irrelevant")))
+    wanted = F.replace(keyword, F.lit(" "), F.lit(""))
+    # The keyword behind the title makes every character be found; the title alone holds them all if the last is found inside it.
+    start = F.struct(F.lit(0).alias("at"), F.concat(F.lower(title), wanted).alias("text"))
+    last = F.aggregate(F.split(wanted, ""), start, lambda found, ch: F.struct(
+        F.call_function("locate", ch, found["text"], found["at"] + 1).alias("at"), found["text"].alias("text")), lambda found: found["at"])
+    return F.when(present(title), F.when(last <= F.char_length(F.lower(title)), F.lit("relevant")).otherwise(F.lit("irrelevant")))
 
 
 def brand_entries(brand_list) -> Column:
     """Scalar subquery: the brand dictionary as one sorted array of match rules.
 
-    Each entry keeps the lower-cased first word, the lower-cased second word
+    Each entry keeps the lower-cased first word and a space, the lower-cased second word
     (empty when there is none) and the brand as written, ordered by priority.
     The dictionary is small and fixed, so it travels to the executors as one
     value instead of being joined.
@@ -108,7 +106,7 @@ def brand_entries(brand_list) -> Column:
     words = F.regexp_extract_all(F.col("brand"), F.lit(r"(?U)\S+"), 0)
     entry = F.struct(
         F.col("priority").alias("priority"),
-        F.lower(F.coalesce(F.get(words, 0), F.lit(""))).alias("w1"),
+        F.concat(F.lower(F.coalesce(F.get(words, 0), F.lit(""))), F.lit(" ")).alias("w1"),
         F.lower(F.coalesce(F.get(words, 1), F.lit(""))).alias("w2"),
         F.col("brand").alias("brand"))
     return brand_list.select(F.array_sort(F.collect_list(entry)).alias("entries")).scalar()
@@ -117,10 +115,11 @@ def brand_entries(brand_list) -> Column:
 def brand_of(title: Column, entries: Column) -> Column:
     """The own brand a title names: first word plus a space, and the second word anywhere,
     case-insensitive, no left word boundary; the highest priority match wins."""
-    lowered = F.lower(title)
-    hits = F.filter(entries, lambda e: F.contains(lowered, F.concat(e["w1"], F.lit(" ")))
-                    & F.contains(lowered, e["w2"]))
-    return F.when(present(title), F.try_element_at(hits, F.lit(-1))["brand"])
+    def named(lowered: Column) -> Column:
+        return F.try_element_at(F.filter(entries, lambda e: F.contains(lowered, e["w1"]) & F.contains(lowered, e["w2"])), F.lit(-1))["brand"]
+
+    # As the value of an array, the title is lower-cased once and not for every entry.
+    return F.when(present(title), F.get(F.transform(F.array(F.lower(title)), named), 0))
 
 
 def with_brand(df, title: Column, brand_list, name: str = "brand"):
