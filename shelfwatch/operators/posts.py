@@ -45,9 +45,10 @@ def unseen_posts(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Batch posts whose (text, resolved date, page) is in no history row; repeats kept.
 
     The history side is reduced to its distinct keys before the anti join, so
-    repeated history rows never reach the shuffle twice.
+    repeated history rows never reach the shuffle twice.  Its texts grow with the
+    history, so they are shuffled and never broadcast through the driver.
     """
-    keys = history.select(*POST_KEY).distinct()
+    keys = history.select(*POST_KEY).distinct().hint("merge")
     return batch.join(keys, same_post(batch, keys), "left_anti").select(
         "capture_id", "card_idx", "post_text", "post_date", "post_date_refined", "post_url", "page", "page_url",
         "report_time")

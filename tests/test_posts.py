@@ -44,6 +44,11 @@ def test_unseen_compares_text_date_page_not_link(spark):
     assert sorted(r.card_idx for r in got) == [3, 4, 5]
 
 
+def test_history_texts_are_not_sent_through_the_driver(spark):
+    plan = posts.unseen_posts(batch(spark, BATCH), history(spark, HIST))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_merge_keeps_everything_and_resets_polled_pages(spark):
     hist = history(spark, HIST)
     polled = spark.createDataFrame([("pa",)], "page_url string")
