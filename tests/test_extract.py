@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from event_parser import extract_by_events
-from shelfwatch.functions.html import Field, RecordSpec, css, extract
+from shelfwatch.functions.html import Field, RecordSpec, Selector, css, extract
 from shelfwatch.operators import extract as ex
 
 AT = dt.datetime(2026, 9, 21, 9, 30, 15, 123456)
@@ -200,3 +200,13 @@ def test_both_tokenizers_agree_on_every_page(data_dir):
     for doc in pq.read_table(f"{data_dir / 'sf0.01'}/pages.parquet", columns=["html"]).column(0).to_pylist():
         if doc:
             assert extract(doc, spec) == extract_by_events(doc, spec)
+
+
+def test_selectors_are_tested_once_for_equal_tags(monkeypatch):
+    tested, matches = [], Selector.matches
+    monkeypatch.setattr(Selector, "matches", lambda self, *args: tested.append(args[0]) or matches(self, *args))
+    card = '<div class="product"><div class="name">Soap</div><p class="buyText">Add</p></div>'
+    assert len(extract(card, (ex.GROCERY_SPEC,))) == 1
+    once = len(tested)
+    assert len(extract(card * 50, (ex.GROCERY_SPEC,))) == 50
+    assert len(tested) == 2 * once
