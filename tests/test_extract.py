@@ -210,3 +210,11 @@ def test_selectors_are_tested_once_for_equal_tags(monkeypatch):
     once = len(tested)
     assert len(extract(card * 50, (ex.GROCERY_SPEC,))) == 50
     assert len(tested) == 2 * once
+
+
+def test_pages_are_dealt_to_several_tasks_a_core_and_only_wanted_ones_parsed(spark):
+    page = _page(_grocery_card("Dove Soap", None, "৳ 1", None))
+    caps = _captures(spark, [(i, "g1", dt.date(2026, 9, 21), "soap", 1, "u", AT, page) for i in range(200)])
+    parsed = ex.shop_records(caps, _fronts(spark), only=caps.select("capture_id").where("capture_id < 150"))
+    tasks = [row[0] for row in parsed.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(tasks) == 150 and len(tasks) > 4 * spark.sparkContext.defaultParallelism
