@@ -83,7 +83,7 @@ def hidden_price_rises(snapshot: DataFrame) -> DataFrame:
     n_runs = runs.groupBy("retailer").agg(F.max("run_no").alias("_last"))
     product = ["retailer", "basepack", "unit", "amount"]
     sold = with_amount(snapshot.withColumn("price", F.least("list_price", "offer_price"))).where("amount > 0 and price > 0 and basepack is not null") \
-        .groupBy(*product, "snapshot_date").agg(F.min("price").alias("price")).join(runs, ["retailer", "snapshot_date"]).join(n_runs, "retailer")
+        .groupBy(*product, "snapshot_date").agg(F.min("price").alias("price")).join(runs, ["retailer", "snapshot_date"]).join(F.broadcast(n_runs), "retailer")
     w = Window.partitionBy(*product).orderBy("run_no")
     sold = sold.withColumn("_before", F.lag("run_no").over(w)).withColumn("_after", F.lead("run_no").over(w))
     gone = sold.where("run_no < _last and not (_after <=> run_no + 1)").select(

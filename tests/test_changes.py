@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch import schemas
-from shelfwatch.operators import captures, changes, reports
+from shelfwatch.operators import captures, changes, insights, reports
 
 T0 = dt.datetime(2024, 1, 1, 9, 0, 0)
 T1 = dt.datetime(2024, 1, 8, 9, 0, 0)
@@ -193,3 +193,17 @@ def test_one_resized_product_at_two_prices_gives_one_row(spark):
     assert [(r.attr_prev, r.attr_now) for r in rows] == [("100g", "90g")]
     many = changes._expand(spark.createDataFrame([(25_001,)], "n bigint"), changes.F.col("n"))
     assert many.count() == 25_001
+
+
+def test_rows_are_not_dealt_by_run(spark, capsys):
+    rows = snap(spark, [("a", D0, "1 g", "5", "4"), ("a", D1, "1 g", "6", "4")], "grocery").drop("_dedupe")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for frame in (insights.listing_lifetimes(rows), *changes.consecutive_pairs(rows)):
+            assert frame.count() == 1
+            frame.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
