@@ -49,13 +49,22 @@ SLOT_BITS = 24
 ORDERS = (1, 2, 3)
 #: Bins of a set's sketch, one byte each.
 SKETCH_BITS = 7
+#: Texts turned into Python objects at a time, and whose rows are handed on together.
+#: A batch of Arrow rows can hold many times as many.
+PIECE_ROWS = 500
 
 SIGNATURE = "doc_id {id}, n_shingles long, set_key binary, sketch binary, part int, counts binary"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [(t or b"").translate(LOWER) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for first in range(0, batch.num_rows, PIECE_ROWS):
+        yield batch.slice(first, PIECE_ROWS)
+
+
+def _shingle_sets(piece: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    texts = [(t or b"").translate(LOWER) for t in piece.column("text").cast(pa.binary()).to_pylist()]
+    return shingle_sets(texts, width)
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
@@ -75,15 +84,15 @@ def _sketch(shingles: np.ndarray) -> bytes:
 def signatures(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Each text's set size, key and sketch, then the partition's shingle counts, compressed in parts."""
     counts = np.zeros(1 << RARITY_BITS, np.uint32)
-    for batch in batches:
+    for piece in (p for batch in batches for p in _pieces(batch)):
         sizes, keys, sketches = [], [], []
-        for shingles in shingle_sets(_texts(batch), width):
+        for shingles in _shingle_sets(piece, width):
             sizes.append(len(shingles))
             keys.append(_set_key(shingles) if len(shingles) else None)
             sketches.append(_sketch(shingles) if len(shingles) else None)
             np.add.at(counts, _bins(shingles), 1)
         none = [pa.nulls(len(sizes), schema.field(name).type) for name in ("part", "counts")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()), *none], schema=schema)
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()), *none], schema=schema)
     parts = counts.reshape(1 << PART_BITS, -1)
     used = np.flatnonzero(parts.any(axis=1))
     none = [pa.nulls(len(used), schema.field(name).type) for name in ("doc_id", "n_shingles", "set_key", "sketch")]
@@ -115,20 +124,24 @@ def prefix(shingles: np.ndarray, rarity: np.ndarray, order: int, percent: int) -
     return shingles[np.argsort(rank)]
 
 
-def _prefixes(batch: pa.RecordBatch, width: int, percent: int, rarity) -> Iterator[tuple[bytes, int, np.ndarray]]:
-    """Key, size and first prefix of each set in the batch; copies give it once."""
+def _prefixes(batch: pa.RecordBatch, width: int, percent: int, rarity) -> Iterator[list[tuple[bytes, int, np.ndarray]]]:
+    """Key, size and first prefix of each set in the batch, piece by piece; copies in the batch give it once."""
     seen = set()
-    for shingles in shingle_sets(_texts(batch), width):
-        if len(shingles) and (key := _set_key(shingles)) not in seen:
-            seen.add(key)
-            yield key, len(shingles), prefix(shingles, rarity.value, ORDERS[0], percent)
+    for piece in _pieces(batch):
+        found = []
+        for shingles in _shingle_sets(piece, width):
+            if len(shingles) and (key := _set_key(shingles)) not in seen:
+                seen.add(key)
+                found.append((key, len(shingles), prefix(shingles, rarity.value, ORDERS[0], percent)))
+        if found:
+            yield found
 
 
 def prefix_tokens(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity) -> Iterator[pa.RecordBatch]:
     """The prefix shingles alone, to find those that several texts have."""
     for batch in batches:
-        if found := [tokens for *_, tokens in _prefixes(batch, width, percent, rarity)]:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["token"])
+        for found in _prefixes(batch, width, percent, rarity):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([tokens for *_, tokens in found]).view(np.int64))], names=["token"])
 
 
 def _has_bit(slots: np.ndarray, bits) -> np.ndarray:
@@ -138,12 +151,12 @@ def _has_bit(slots: np.ndarray, bits) -> np.ndarray:
 def prefix_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int, rarity, shared) -> Iterator[pa.RecordBatch]:
     """One row for each prefix shingle that several texts may have."""
     for batch in batches:
-        columns = [[], [], [], []]
-        for key, size, tokens in _prefixes(batch, width, percent, rarity):
-            places = np.flatnonzero(_has_bit((tokens & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64), shared))
-            for column, values in zip(columns, (tokens[places], [key] * len(places), np.full(len(places), size), places)):
-                column.append(values)
-        if columns[0]:
+        for found in _prefixes(batch, width, percent, rarity):
+            columns = [[], [], [], []]
+            for key, size, tokens in found:
+                places = np.flatnonzero(_has_bit((tokens & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64), shared))
+                for column, values in zip(columns, (tokens[places], [key] * len(places), np.full(len(places), size), places)):
+                    column.append(values)
             tokens, keys, sizes, places = columns
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(tokens).view(np.int64)), pa.array([k for part in keys for k in part], pa.binary()),
@@ -159,10 +172,8 @@ def member_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, rar
     """
     for batch in batches:
         wanted = np.array(batch.column("slot").to_pylist(), np.int64)
-        batch = batch.filter(pa.array(_has_bit(wanted, members)))
-        rows = [s for s in shingle_sets(_texts(batch), width) if len(s)]
-        for first in range(0, len(rows), 500):
-            part = rows[first:first + 500]
+        for piece in _pieces(batch.filter(pa.array(_has_bit(wanted, members)))):
+            part = [s for s in _shingle_sets(piece, width) if len(s)]
             prefixes = [[prefix(s, rarity.value, order, percent).astype(np.uint32).view(np.int32) for s in part] for order in ORDERS[1:]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_key(s) for s in part], pa.binary()), pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64())), *(pa.array(x, pa.list_(pa.int32())) for x in prefixes)],

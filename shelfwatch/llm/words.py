@@ -14,7 +14,7 @@ import numpy as np
 
 SEPARATORS = bytes([9, 10, 11, 12, 13, 32])
 #: Bytes of text turned into arrays at a time; a longer text is taken alone.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 _IS_SEPARATOR = np.isin(np.arange(256), list(SEPARATORS))
 _BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 from hashlib import sha256
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -193,3 +197,22 @@ def test_many_identifiers_in_one_text(spark):
     want = [(m.start(), m.end()) for m in re.finditer(r"10[.][0-9.]+", "\n".join(lines))]
     assert [(s.start, s.end) for s in row.spans] == want
     assert row.masked == re.sub(r"10[.][0-9.]+", "<ip>", "\n".join(lines))
+
+
+def test_near_duplicate_memory_does_not_grow_with_the_batch():
+    rarity = SimpleNamespace(value=np.zeros(1 << jaccard.RARITY_BITS, np.uint8))
+    shared = SimpleNamespace(value=np.full(1 << (jaccard.SLOT_BITS - 6), 2**64 - 1, np.uint64))
+
+    def peak(n: int) -> tuple[int, int]:
+        """Prefix rows of a batch of so many made-up texts, and the most bytes held in between."""
+        batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}x{k}" for k in range(150)) for i in range(n)]})
+        tracemalloc.start()
+        try:
+            rows = sum(b.num_rows for b in jaccard.prefix_rows(iter([batch]), 5, 80, rarity, shared))
+            return rows, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(10)
+    (few, small), (many, large) = peak(1000), peak(8000)
+    assert many == 8 * few and large < 1.5 * small
