@@ -126,7 +126,9 @@ def extract_records(captures: DataFrame, specs: tuple, keep: list[str], headers:
     if only is not None:
         # Hashing the ids spares sorting the pages.
         source = source.join(only.hint("shuffle_hash"), "capture_id", "left_semi")
-    source = source.repartition(_parse_tasks(captures.sparkSession), "capture_id")
+    # By the id itself, Spark could keep the partitions of the join instead, and merge them to a few
+    # since they are small.  But small pages take long to parse.
+    source = source.repartition(_parse_tasks(captures.sparkSession), F.xxhash64("capture_id"))
     schema = T.StructType(
         [f for f in source.schema.fields if f.name in keep]
         + [T.StructField("record", T.StringType()), T.StructField("card_idx", T.IntegerType())]

@@ -218,3 +218,17 @@ def test_pages_are_dealt_to_several_tasks_a_core_and_only_wanted_ones_parsed(spa
     parsed = ex.shop_records(caps, _fronts(spark), only=caps.select("capture_id").where("capture_id < 150"))
     tasks = [row[0] for row in parsed.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(tasks) == 150 and len(tasks) > 4 * spark.sparkContext.defaultParallelism
+
+
+def test_chosen_pages_stay_dealt_with_many_shuffle_partitions(spark):
+    pages = spark.createDataFrame([(i, "shop", dt.date(2026, 9, 21), "soap", 1, AT, _page(_grocery_card(*GROCERY_ROWS[0]))) for i in range(300)],
+                                  "capture_id long, retailer string, snapshot_date date, keyword string, pg_no int, captured_at timestamp, html string")
+    fronts = spark.createDataFrame([("shop", "grocery")], "retailer string, layout string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        parsed = ex.shop_records(pages, F.broadcast(fronts), only=pages.where("capture_id % 3 > 0").select("capture_id"))
+        tasks = [row[0] for row in parsed.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(tasks) == 200 and len(tasks) > 60
