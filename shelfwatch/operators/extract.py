@@ -24,7 +24,7 @@ from shelfwatch.functions.html import Field, RecordSpec, any_of, attr_contains,
     output_fields
 
 # The parser is the only library code that runs in Python workers.  It needs
-# only the standard library and pyarrow, so it travels with each task by value
+# only numpy and pyarrow, so it travels with each task by value
 # and executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(html_module)
 

@@ -182,3 +182,29 @@ def test_unclosed_tags_take_linear_time(piece):
     start = perf_counter()
     extract(piece * 100_000, SOCIAL_SPECS)
     assert perf_counter() - start < 3
+
+
+def test_pages_cut_at_their_tags_give_the_records_of_the_event_parser():
+    """Made-up pages: regular ones are read as arrays, the others tag by tag, all with the same records."""
+    from shelfwatch.functions import html as h
+    specs = (h.RecordSpec("card", h.css("div", cls="card"), (
+        h.Field("name", h.css("b")), h.Field("link", h.css("a"), attr="href"), h.Field("image", h.css("img"), exists=True),
+        h.Field("inner", h.css("i"), within=h.css("p")))),
+        h.RecordSpec("page", None, (h.Field("first", h.css("b")), h.Field("head", h.css("div", cls="top")))))
+    card = '<div class="card x"><b>A &amp; <u>B</u>&lt;</b><a href="?a=1&amp;b=2">go</a><i>no</i><p>t<br><i>yes</i></p></div>'
+    regular = [
+        card * 3, f"<section>{card}<img src=x></section>", f'<div class="card"><img>{card}</div><!-- note -->{card}',
+        f'<script>if (a < b && "<div class=\'card\'>") {{}}</script>{card}<style>b > i {{}}</style>', '<div class="card"><p/><i>out</i></div>',
+        "", "text only", '<DIV CLASS="card"><B>caps</b></Div>']
+    irregular = [
+        f"<li>open{card}", f"{card}</div>{card}", f'<div title="a > b">{card}</div>', f"<!-- {card} -->{card}", f"1 < 2 {card}",
+        f'<p><div class="card"><b>cut</p>{card}', f"<style>{card}", '<div class="card"><b>to the end', f'<div class="top">a<script>b && "&lt;"</script></div>{card}']
+    for page in regular + irregular:
+        assert h.extract(page, specs) == extract_by_events(page, specs), page
+    for pages, is_regular in ((regular, True), (irregular, False)):
+        for page in pages:
+            try:
+                h._regular_records(page, specs, h._Tags(specs))
+                assert is_regular, page
+            except h._Irregular:
+                assert not is_regular, page
